@@ -10,7 +10,7 @@ import os
 from collections import Counter
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def duck_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
@@ -32,10 +32,10 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, Row)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
