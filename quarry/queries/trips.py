@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans import rideshare, trips
+from quarry.plans import rideshare, trip_functions, trips
 from quarry.tables import read_table
 
 
@@ -236,3 +236,42 @@ def rideshare_group_impact(spark: SparkSession, base: str) -> DataFrame:
 def rideshare_total_impact(spark: SparkSession, base: str) -> DataFrame:
     """Total expected ride-sharing gain."""
     return rideshare.total_impact(_trips(spark, base), _zones(spark, base))
+
+
+def trips_zone_fare_median(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median trip total per pickup zone, by a per-zone function over a histogram."""
+    return trip_functions.zone_fare_median(_trips(spark, base))
+
+
+ZONE_FARE_MEDIAN_SQL = """
+SELECT pu_location_id, count(*) AS trips, median(total_amount) AS median_total FROM taxi_trips GROUP BY 1
+"""
+
+
+def trips_fare_per_mile(spark: SparkSession, base: str) -> DataFrame:
+    """Fare per mile of every trip, by a vectorised Python function."""
+    return trip_functions.fare_per_mile(_trips(spark, base))
+
+
+FARE_PER_MILE_SQL = """
+SELECT pu_location_id, fare_amount, trip_distance,
+       CASE WHEN trip_distance <> 0 THEN fare_amount / trip_distance END AS fare_per_mile
+FROM taxi_trips
+"""
+
+
+def trips_batch_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Trips passed through a batch function that drops implausible records."""
+    return trip_functions.clean_batches(_trips(spark, base))
+
+
+BATCH_CLEAN_SQL = """
+SELECT * FROM taxi_trips
+WHERE trip_distance > 0 AND trip_distance < 1000 AND tpep_dropoff_datetime >= tpep_pickup_datetime
+  AND total_amount >= 0
+"""
+
+
+def custom_group_function(spark: SparkSession, base: str) -> DataFrame:
+    """A caller's function run over each (pickup zone, five-minute slot) group of shareable trips."""
+    return trip_functions.slot_summaries(_trips(spark, base))

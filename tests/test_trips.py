@@ -25,6 +25,9 @@ CASES = [
     (q.rideshare_groups, q.SHAREABLE_GROUPS_SQL, None),
     (q.rideshare_group_impact, q.GROUP_IMPACT_SQL, None),
     (q.rideshare_total_impact, q.TOTAL_IMPACT_SQL, None),
+    (q.trips_zone_fare_median, q.ZONE_FARE_MEDIAN_SQL, None),
+    (q.trips_fare_per_mile, q.FARE_PER_MILE_SQL, None),
+    (q.trips_batch_clean, q.BATCH_CLEAN_SQL, None),
 ]
 
 
