@@ -4,6 +4,7 @@ Python only runs where the caller supplies the logic.  Every form here moves
 whole Arrow batches between the JVM and the Python worker, never single rows:
 
 * :func:`series_udf` / :func:`iterator_udf` - scalar functions on column batches
+* :func:`series_aggregate` - a Series -> scalar aggregate for bounded groups
 * :func:`struct_udf` - several columns in, one record column out
 * :func:`map_batches` - a batch function that may change the row count
 * :func:`apply_per_group` - a function over each group of rows
@@ -51,6 +52,20 @@ def iterator_udf(
     return F.pandas_udf(run, return_type)
 
 
+def series_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:
+    """Wrap ``fn(Series) -> scalar`` as an aggregate for ``groupBy().agg``.
+
+    Unlike built-in aggregates it has no partial (map-side) step: each
+    group's values travel to one Python worker, so use it only on groups
+    with a size bound.
+    """
+
+    def run(values: pd.Series) -> float:
+        return fn(values)
+
+    return F.pandas_udf(run, return_type)
+
+
 def struct_udf(fn: Callable[..., pd.DataFrame], return_type: str) -> Callable[..., Column]:
     """Wrap ``fn(Series, ...) -> DataFrame`` whose columns form one struct column."""
     return F.pandas_udf(fn, return_type)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,11 @@ def array_member_full_join(left: DataFrame, array_col: str, right: DataFrame, ri
     )
 
 
+def shares_element(a: str, b: str) -> Column:
+    """True when two arrays have an element in common (non-empty intersection)."""
+    return F.size(F.array_intersect(F.col(a), F.col(b))) > 0
+
+
 def nested_pair_join(
     left: DataFrame,
     right: DataFrame,

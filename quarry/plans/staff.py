@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import days_over_365, title_words
 from quarry.operators.aggregates import latest_per_key, sorted_records, top_k
 from quarry.operators.joins import array_member_full_join, array_member_join, nested_pair_join
+from quarry.scratch import fresh_name
 
 CURRENT = dt.date(9999, 1, 1)
 COHORT = (dt.date(1999, 1, 1), dt.date(2000, 1, 1))
@@ -101,6 +102,28 @@ def cohort_dept_avg_salary(
     )
 
 
+# The cohort's department averages in SQL text over session views, with comma
+# joins and BETWEEN; Catalyst turns the comma joins into equi-joins.
+COHORT_DEPT_SQL_TEXT = """
+SELECT de.dept_no, avg(s.salary) AS avg_salary
+FROM {employees} e, {dept_emp} de, {salaries} s
+WHERE e.emp_no = de.emp_no AND e.emp_no = s.emp_no
+  AND e.hire_date BETWEEN DATE '{start}' AND DATE '{end}'
+GROUP BY de.dept_no
+"""
+
+
+def cohort_dept_avg_sql(
+    employees: DataFrame, dept_emp: DataFrame, salaries: DataFrame, start: dt.date = COHORT[0], end: dt.date = COHORT[1]
+) -> DataFrame:
+    """:func:`cohort_dept_avg_salary` written as SQL text over temporary views."""
+    names = {}
+    for label, df in (("employees", employees), ("dept_emp", dept_emp), ("salaries", salaries)):
+        names[label] = fresh_name(label)
+        df.createOrReplaceTempView(names[label])
+    return employees.sparkSession.sql(COHORT_DEPT_SQL_TEXT.format(start=start.isoformat(), end=end.isoformat(), **names))
+
+
 def best_paying_dept(
     employees: DataFrame, dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame, inclusive: bool = True
 ) -> DataFrame:
