@@ -13,7 +13,7 @@ shuffle, so the hot key sends one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PICKUP_TS = "tpep_pickup_datetime"
@@ -188,3 +188,67 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
         "pu_location_id",
         F.struct(minutes.alias("duration_min"), speed.alias("speed_mph")).alias("metrics"),
     )
+
+
+def payment_by_length(trips: DataFrame, labels: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
+    """How riders pay on long and short trips: trips per (length class, payment code), labelled."""
+    counts = trips.groupBy(is_long(threshold=threshold).alias("is_long"), "payment_type").agg(_count())
+    return counts.join(F.broadcast(labels), "payment_type", "left").select("is_long", "payment_type", "label", "total_trips")
+
+
+def payment_by_day(trips: DataFrame) -> DataFrame:
+    """Trips per (pickup day, payment code), in day order, to follow payment habits over time."""
+    return (
+        trips.groupBy(F.to_date(PICKUP_TS).alias("pickup_day"), "payment_type")
+        .agg(_count())
+        .orderBy("pickup_day", "payment_type")
+    )
+
+
+def top_dropoff_zones(trips: DataFrame, zones: DataFrame, k: int = 3, threshold: float = LONG_TRIP_MILES) -> DataFrame:
+    """The k busiest dropoff zones for long trips and for short trips, ties broken by zone id.
+
+    Counts are reduced per (length class, zone) first, so the ranking window
+    sees at most one row per zone in each class.
+    """
+    counts = (
+        trips.where(F.col("trip_distance").isNotNull())
+        .groupBy(is_long(threshold=threshold).alias("is_long"), "do_location_id")
+        .agg(_count())
+        .join(_zone_names(zones, "do_location_id", zone="zone", borough="borough"), "do_location_id")
+    )
+    w = Window.partitionBy("is_long").orderBy(F.desc("total_trips"), F.asc("do_location_id"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("is_long", "rank", "do_location_id", "zone", "borough", "total_trips")
+    )
+
+
+# Spellings of the free-text payment type in historical records, upper-cased and
+# trimmed, and the label each one means.
+HISTORY_PAYMENT_SPELLINGS = {
+    "CREDIT": "Credit card",
+    "CRD": "Credit card",
+    "CASH": "Cash",
+    "CSH": "Cash",
+    "NO CHARGE": "No charge",
+    "NOC": "No charge",
+    "DISPUTE": "Dispute",
+    "DIS": "Dispute",
+    "UNKNOWN": "Unknown",
+    "UNK": "Unknown",
+}
+
+
+def payment_label(text: str = "payment_type") -> Column:
+    """Canonical payment label of a free-text spelling; unrecognised text is kept as written."""
+    lookup = F.create_map(*[F.lit(x) for pair in HISTORY_PAYMENT_SPELLINGS.items() for x in pair])
+    return F.coalesce(F.try_element_at(lookup, F.upper(F.trim(F.col(text)))), F.col(text))
+
+
+def history_by_payment(history: DataFrame) -> DataFrame:
+    """Historical trips and revenue per pickup year and canonical payment label."""
+    return history.groupBy(F.year("pickup_datetime").alias("pickup_year"), payment_label().alias("payment")).agg(
+        _count(), F.sum("total_amount").alias("total_amount")
+    )

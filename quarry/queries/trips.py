@@ -275,3 +275,60 @@ WHERE trip_distance > 0 AND trip_distance < 1000 AND tpep_dropoff_datetime >= tp
 def custom_group_function(spark: SparkSession, base: str) -> DataFrame:
     """A caller's function run over each (pickup zone, five-minute slot) group of shareable trips."""
     return trip_functions.slot_summaries(_trips(spark, base))
+
+
+def trips_payment_by_length(spark: SparkSession, base: str) -> DataFrame:
+    """How riders pay on long and short trips."""
+    return trips.payment_by_length(_trips(spark, base), trips.payment_labels(spark))
+
+
+PAYMENT_BY_LENGTH_SQL = """
+WITH labels(payment_type, label) AS (
+  VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'), (6, 'Voided trip'))
+SELECT t.trip_distance >= 30 AS is_long, t.payment_type, l.label, count(*) AS total_trips
+FROM taxi_trips t LEFT JOIN labels l ON t.payment_type = l.payment_type
+GROUP BY 1, 2, 3
+"""
+
+
+def trips_payment_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per payment type for each pickup day."""
+    return trips.payment_by_day(_trips(spark, base))
+
+
+PAYMENT_BY_DAY_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, payment_type, count(*) AS total_trips
+FROM taxi_trips GROUP BY 1, 2 ORDER BY pickup_day, payment_type
+"""
+
+
+def trips_top_dropoff_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The three busiest dropoff zones for long and for short trips."""
+    return trips.top_dropoff_zones(_trips(spark, base), _zones(spark, base))
+
+
+TOP_DROPOFF_ZONES_SQL = """
+WITH c AS (
+  SELECT t.trip_distance >= 30 AS is_long, t.do_location_id, z.zone, z.borough, count(*) AS total_trips
+  FROM taxi_trips t JOIN taxi_zones z ON t.do_location_id = z.location_id
+  WHERE t.trip_distance IS NOT NULL GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY is_long ORDER BY total_trips DESC, do_location_id) AS INTEGER) AS rank FROM c)
+SELECT is_long, rank, do_location_id, zone, borough, total_trips FROM r WHERE rank <= 3
+"""
+
+
+def history_trips_by_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Historical trips and revenue per year and canonical payment label."""
+    return trips.history_by_payment(read_table(spark, base, "taxi_history"))
+
+
+HISTORY_BY_PAYMENT_SQL = """
+WITH spellings(spelling, label) AS (VALUES
+  ('CREDIT', 'Credit card'), ('CRD', 'Credit card'), ('CASH', 'Cash'), ('CSH', 'Cash'),
+  ('NO CHARGE', 'No charge'), ('NOC', 'No charge'), ('DISPUTE', 'Dispute'), ('DIS', 'Dispute'),
+  ('UNKNOWN', 'Unknown'), ('UNK', 'Unknown'))
+SELECT CAST(year(h.pickup_datetime) AS INTEGER) AS pickup_year, coalesce(s.label, h.payment_type) AS payment,
+       count(*) AS total_trips, sum(h.total_amount) AS total_amount
+FROM taxi_history h LEFT JOIN spellings s ON upper(trim(h.payment_type)) = s.spelling
+GROUP BY 1, 2
+"""

@@ -28,6 +28,10 @@ CASES = [
     (q.trips_zone_fare_median, q.ZONE_FARE_MEDIAN_SQL, None),
     (q.trips_fare_per_mile, q.FARE_PER_MILE_SQL, None),
     (q.trips_batch_clean, q.BATCH_CLEAN_SQL, None),
+    (q.trips_payment_by_length, q.PAYMENT_BY_LENGTH_SQL, None),
+    (q.trips_payment_daily, q.PAYMENT_BY_DAY_SQL, ["pickup_day", "payment_type"]),
+    (q.trips_top_dropoff_zones, q.TOP_DROPOFF_ZONES_SQL, None),
+    (q.history_trips_by_payment, q.HISTORY_BY_PAYMENT_SQL, None),
 ]
 
 
