@@ -25,22 +25,26 @@ def array_member_join(left: DataFrame, array_col: str, right: DataFrame, right_k
     return exploded.join(right, exploded[elem] == right[right_key], "inner").drop(elem)
 
 
-def array_member_full_join(left: DataFrame, array_col: str, right: DataFrame, right_key: str) -> DataFrame:
+def array_member_full_join(
+    left: DataFrame, array_col: str, right: DataFrame, right_key: str, left_key: str | None = None
+) -> DataFrame:
     """Full outer version of :func:`array_member_join`.
 
     Matched pairs, plus left rows whose array matched nothing (right columns
     NULL), plus right rows contained in no array (left columns NULL).  A
     partly matched array yields only its matched pairs.  Unmatched rows are
-    found by anti-joins, so no row id is needed and no nested loop is planned.
+    found by anti-joins against the matched pairs, so no nested loop is
+    planned.  With a unique ``left_key`` the left anti-join uses it; without
+    one, rows are told apart by their array value, which needs no row id.
     """
-    elem = "_member"
     matched = array_member_join(left, array_col, right, right_key)
-    exploded = left.select(F.col(array_col), F.explode(F.array_distinct(F.col(array_col))).alias(elem))
-    hit = exploded.join(right.select(F.col(right_key).alias(elem)), elem, "left_semi")
-    matched_arrays = hit.select(F.col(array_col).alias("_arr")).distinct()
-    lonely_left = left.join(matched_arrays, left[array_col] == matched_arrays["_arr"], "left_anti")
-    used_keys = hit.select(F.col(elem)).distinct()
-    lonely_right = right.join(used_keys, right[right_key] == used_keys[elem], "left_anti")
+    if left_key is not None:
+        lonely_left = left.join(matched.select(left_key), left_key, "left_anti")
+    else:
+        hit_arrays = matched.select(F.col(array_col).alias("_arr")).distinct()
+        lonely_left = left.join(hit_arrays, left[array_col] == hit_arrays["_arr"], "left_anti")
+    used_keys = matched.select(F.col(right_key).alias("_used"))
+    lonely_right = right.join(used_keys, right[right_key] == used_keys["_used"], "left_anti")
     return matched.unionByName(lonely_left, allowMissingColumns=True).unionByName(
         lonely_right, allowMissingColumns=True
     )

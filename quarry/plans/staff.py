@@ -205,7 +205,9 @@ def dept_array_join(employees: DataFrame, dept_emp: DataFrame, departments: Data
 def dept_array_full_join(employees: DataFrame, dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
     """Full outer array-membership join of employees' department lists and departments."""
     lists = dept_lists(employees, dept_emp, keep_unlisted=True)
-    return array_member_full_join(lists, "dept_list", departments, "dept_no").select("emp_no", "dept_no", "dept_name")
+    return array_member_full_join(lists, "dept_list", departments, "dept_no", left_key="emp_no").select(
+        "emp_no", "dept_no", "dept_name"
+    )
 
 
 def current_dept_pairs(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ def test_array_member_join_equals_theta_join(spark):
     assert pairs == 5
 
 
+def test_array_member_full_join_with_and_without_key(spark):
+    # Two rows share an array value; one array partly matches.
+    left = spark.createDataFrame(
+        [(1, [1, 9]), (2, [9]), (3, [9]), (4, None), (5, [])], "id int, arr array<int>"
+    )
+    right = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    expected = sorted([(1, 1, "x"), (2, None, None), (3, None, None), (4, None, None), (5, None, None), (None, 2, "y")], key=str)
+    from quarry.operators.joins import array_member_full_join
+
+    for key in (None, "id"):
+        got = array_member_full_join(left, "arr", right, "k", left_key=key).select("id", "k", "v").collect()
+        assert sorted((tuple(r) for r in got), key=str) == expected
+
+
 def test_nested_pairs_null_side(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string")
     right = spark.createDataFrame([(1, "r")], "k int, y string")
