@@ -71,6 +71,22 @@ def ranked_top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """Number rows 0, 1, 2, ... in their current partition order, without a global sort.
+
+    Each row's index is its partition's offset (a running sum over one count
+    per partition) plus its place within the partition, read from
+    ``monotonically_increasing_id``.  Only the per-partition counts, one row
+    per partition, meet in one task.  For a file scan the order is the stored order.
+    """
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(name, position).drop("_part", "_id", "_offset")
+
+
 def sorted_records(fields: Sequence[str]) -> Column:
     """All of a group's rows as an ascending list of ``struct(fields)``.
 

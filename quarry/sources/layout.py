@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import null_safe_fingerprint
+from quarry.operators.aggregates import with_row_index
 
 
 def file_row_counts(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None, **options: str) -> DataFrame:
@@ -77,22 +78,16 @@ def write_single_file(df: DataFrame, path: str, fmt: str = "csv", **options: str
 def write_record_budget(df: DataFrame, path: str, max_records: int, fmt: str = "parquet") -> None:
     """Write files of at most ``max_records`` rows, and no more files than needed.
 
-    Each row gets a dense position from its input partition's offset (a
-    running sum over per-partition counts, one row per partition) plus its
-    place in the partition.  Rows are then grouped into blocks of
+    Each row gets a dense position (:func:`with_row_index`); rows are then
+    grouped into blocks of
     ``max_records`` consecutive positions and shuffled by block, so a task
     only ever holds whole blocks; with ``maxRecordsPerFile`` the file count is
     at most ceil(rows / max_records).  No count is taken on the driver.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
-    blocks = tagged.join(F.broadcast(offsets), "_part").withColumn("_block", F.floor(position / F.lit(max_records)))
+    blocks = with_row_index(df, "_row").withColumn("_block", F.floor(F.col("_row") / F.lit(max_records)))
     (
         blocks.repartition("_block")
-        .drop("_part", "_id", "_offset", "_block")
+        .drop("_row", "_block")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records)
         .format(fmt)

@@ -64,6 +64,14 @@ def test_array_member_full_join_with_and_without_key(spark):
         assert sorted((tuple(r) for r in got), key=str) == expected
 
 
+def test_row_index_is_dense_and_ordered(spark):
+    from quarry.operators.aggregates import with_row_index
+
+    df = spark.range(0, 1000, numPartitions=7).withColumn("v", F.col("id") * 3)
+    got = [(r.id, r.row_index) for r in with_row_index(df).collect()]
+    assert sorted(got) == [(i, i) for i in range(1000)]
+
+
 def test_nested_pairs_null_side(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string")
     right = spark.createDataFrame([(1, "r")], "k int, y string")
