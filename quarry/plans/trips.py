@@ -163,14 +163,14 @@ def history_by_year_and_borough(history: DataFrame, zones: DataFrame) -> DataFra
     )
 
 
-def plausible_trip(df_columns_prefix: str = "") -> Column:
-    """Predicate of a plausible trip record (positive, sane distance; ordered times; no refund)."""
-    p = df_columns_prefix
+def plausible_trip(max_miles: float = 1000) -> Column:
+    """Predicate of a plausible trip record: positive, sane distance; ordered times; no refund."""
+    distance = F.col("trip_distance")
     return (
-        (F.col(f"{p}trip_distance") > 0)
-        & (F.col(f"{p}trip_distance") < 1000)
-        & (F.col(f"{p}{DROPOFF_TS}") >= F.col(f"{p}{PICKUP_TS}"))
-        & (F.col(f"{p}total_amount") >= 0)
+        (distance > 0)
+        & (distance < F.lit(max_miles))
+        & (F.col(DROPOFF_TS) >= F.col(PICKUP_TS))
+        & (F.col("total_amount") >= 0)
     )
 
 

@@ -25,6 +25,21 @@ def test_org_chart_self_join(spark):
     assert {(r.employeeName, r.parent_employeeName) for r in pairs.collect()} >= {("g", "f"), ("a", "root")}
 
 
+def test_join_types_on_bands(spark):
+    # Invented bands and players: one band without players, one player with a dangling band id.
+    bands = spark.createDataFrame([(1, "North"), (2, "South"), (3, "East")], "id long, name string")
+    players = spark.createDataFrame(
+        [(10, "ann", 1), (11, "bo", 1), (12, "cy", 2), (13, "di", 9)], "id long, name string, band long"
+    )
+    on = players["band"] == bands["id"]
+    counts = {how: players.join(bands, on, how).count() for how in ("inner", "left", "right", "full", "left_semi", "left_anti")}
+    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5, "left_semi": 3, "left_anti": 1}
+    named = players.alias("p").join(bands.alias("b"), F.col("p.band") == F.col("b.id")).select(
+        F.col("p.name").alias("player"), F.col("b.name").alias("band")
+    )
+    assert sorted(tuple(r) for r in named.collect()) == [("ann", "North"), ("bo", "North"), ("cy", "South")]
+
+
 def test_keyword_forms_agree(spark):
     rows = [("50% off",), ("a_b",), ("AXB",), ("plain",), (None,)]
     df = spark.createDataFrame(rows, "s string")
