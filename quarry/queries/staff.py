@@ -192,6 +192,14 @@ def staff_dept_pairs(spark: SparkSession, base: str) -> DataFrame:
     return staff.current_dept_pairs(_t(spark, base, "dept_emp"), _t(spark, base, "departments"))
 
 
+DEPT_PAIRS_SQL = """
+SELECT {'emp_no': de.emp_no, 'dept_no': de.dept_no, 'from_date': de.from_date, 'to_date': de.to_date} AS member,
+       CASE WHEN d.dept_no IS NOT NULL THEN {'dept_no': d.dept_no, 'dept_name': d.dept_name} END AS department
+FROM dept_emp de LEFT JOIN departments d ON de.dept_no = d.dept_no
+WHERE de.to_date = DATE '9999-01-01'
+"""
+
+
 def staff_dept_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Current head count per department, from either side."""
     return staff.dept_coverage(_t(spark, base, "dept_emp"), _t(spark, base, "departments"))

@@ -83,11 +83,26 @@ def compressed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return files.codec_roundtrip(read_table(spark, base, "taxi_zones"), fresh_path(spark, "codecs"), TAXI_ZONES_SCHEMA)
 
 
+CODEC_ROUNDTRIP_SQL = """
+SELECT codec, (SELECT count(*) FROM taxi_zones) AS rows, true AS same
+FROM (VALUES ('bzip2'), ('gzip'), ('lz4'), ('snappy'), ('deflate')) c(codec)
+"""
+
+
 def save_modes(spark: SparkSession, base: str) -> DataFrame:
     """Departments written twice to one target under each save mode."""
     return files.save_mode_outcomes(read_table(spark, base, "departments"), fresh_path(spark, "save-modes"))
 
 
+SAVE_MODES_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM departments)
+SELECT 'overwrite' AS mode, rows, false AS failed FROM n UNION ALL
+SELECT 'append', 2 * rows, false FROM n UNION ALL
+SELECT 'ignore', rows, false FROM n UNION ALL
+SELECT 'error', rows, true FROM n
+"""
+
+
 def zone_names_text_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Zone names written one per line as text and read back as lines."""
     out = fresh_path(spark, "zone-names")

@@ -180,6 +180,17 @@ def trips_speed_struct(spark: SparkSession, base: str) -> DataFrame:
     return trips.trip_metrics(_trips(spark, base))
 
 
+TRIP_METRICS_SQL = """
+WITH m AS (
+  SELECT tpep_pickup_datetime, pu_location_id, trip_distance,
+         (epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 60.0 AS minutes
+  FROM taxi_trips)
+SELECT tpep_pickup_datetime, pu_location_id,
+       {'duration_min': minutes, 'speed_mph': CASE WHEN minutes > 0 THEN trip_distance / (minutes / 60.0) END} AS metrics
+FROM m
+"""
+
+
 def trips_approx_distinct_routes(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct dropoff zones per pickup zone, by HyperLogLog++.
 

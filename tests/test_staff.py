@@ -30,6 +30,7 @@ CASES = [
     (q.staff_name_cleanup, q.NAME_CLEANUP_SQL),
     (q.staff_probation_end, q.PROBATION_SQL),
     (q.staff_salary_history, q.SALARY_HISTORY_SQL),
+    (q.staff_dept_pairs, q.DEPT_PAIRS_SQL),
 ]
 
 

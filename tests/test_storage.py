@@ -66,11 +66,13 @@ def test_daily_partitioned_write(spark, odd):
 def test_compressed_roundtrip(spark, small):
     rows = {r.codec: (r.rows, r.same) for r in q.compressed_roundtrip(spark, small).collect()}
     assert rows == {c: (265, True) for c in ("bzip2", "gzip", "lz4", "snappy", "deflate")}
+    assert_matches_sql(q.compressed_roundtrip(spark, small), q.CODEC_ROUNDTRIP_SQL, small)
 
 
 def test_save_modes(spark, small):
     rows = {r.mode: (r.rows, r.failed) for r in q.save_modes(spark, small).collect()}
     assert rows == {"overwrite": (10, False), "append": (20, False), "ignore": (10, False), "error": (10, True)}
+    assert_matches_sql(q.save_modes(spark, small), q.SAVE_MODES_SQL, small)
 
 
 def test_zone_names_roundtrip(spark, odd):

@@ -22,6 +22,7 @@ CASES = [
     (q.payment_type_labels, q.PAYMENT_TYPES_SQL, None),
     (q.history_trips_by_year, q.HISTORY_BY_YEAR_SQL, None),
     (q.trips_distinct_rows, q.DISTINCT_TRIPS_SQL, None),
+    (q.trips_speed_struct, q.TRIP_METRICS_SQL, None),
     (q.rideshare_groups, q.SHAREABLE_GROUPS_SQL, None),
     (q.rideshare_group_impact, q.GROUP_IMPACT_SQL, None),
     (q.rideshare_total_impact, q.TOTAL_IMPACT_SQL, None),
