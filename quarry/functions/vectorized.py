@@ -23,7 +23,7 @@ from typing import Tuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,10 +81,35 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema or df.schema)
 
 
+def bounded_groups(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
+    """``df`` unchanged, but the query fails if any group of ``keys`` has more than ``max_rows`` rows.
+
+    The count is a window over the same hash partitioning a following
+    per-group step needs, so it adds no shuffle; a group over the bound stops
+    the job with a clear error instead of exhausting one worker's memory.
+    """
+    size = F.col("_group_rows")
+    guard = F.when(size <= F.lit(max_rows), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(f"a group of {keys} exceeds {max_rows} rows: "), size.cast("string")))
+    )
+    counted = df.withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(guard).drop("_group_rows")
+
+
 def apply_per_group(
-    df: DataFrame, keys: list[str | Column], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
+    df: DataFrame,
+    keys: list[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: StructType | str,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """Run ``fn`` over each group of rows and union whatever rows it returns."""
+    """Run ``fn`` over each group of rows and union whatever rows it returns.
+
+    A whole group is handed to one Python worker; ``max_group_rows`` checks
+    that bound as the rows are grouped.
+    """
+    if max_group_rows is not None:
+        df = bounded_groups(df, keys, max_group_rows)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
@@ -99,15 +124,24 @@ def _weighted_median(values: np.ndarray, counts: np.ndarray) -> float | None:
     return float(lo) if total % 2 else float((lo + hi) / 2)
 
 
-def exact_median(df: DataFrame, key: str, value: str, key_type: str, count_name: str = "rows", median_name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame,
+    key: str,
+    value: str,
+    key_type: str,
+    count_name: str = "rows",
+    median_name: str = "median",
+    max_distinct_values: int = 50_000_000,
+) -> DataFrame:
     """Exact median of ``value`` per ``key``, plus the row count.
 
     Rows are first reduced to a (key, value, count) histogram with a built-in
     aggregate, which Spark pre-aggregates before the shuffle; the per-key
     function then only sees distinct values, however many rows a key has.
-    NULL values count as rows but not toward the median.
+    NULL values count as rows but not toward the median.  A key with more
+    than ``max_distinct_values`` distinct values stops the job.
     """
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    hist = bounded_groups(df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")), [key], max_distinct_values)
 
     def median_of(pdf: pd.DataFrame) -> pd.DataFrame:
         present = pdf[pdf[value].notna()]

@@ -91,13 +91,20 @@ def summarize_slot(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def slot_summaries(trips: DataFrame, fn=summarize_slot, schema: str = SLOT_SUMMARY_SCHEMA, max_passengers: int = 3) -> DataFrame:
+def slot_summaries(
+    trips: DataFrame,
+    fn=summarize_slot,
+    schema: str = SLOT_SUMMARY_SCHEMA,
+    max_passengers: int = 3,
+    max_group_rows: int = 1_000_000,
+) -> DataFrame:
     """Run a caller's function over each (pickup zone, five-minute slot) group of shareable trips.
 
     A five-minute slot of one zone holds only the pickups of those minutes,
-    so every group stays small however large the table grows.
+    so groups stay small however large the table grows; ``max_group_rows``
+    checks that bound (a burst of bad timestamps would trip it).
     """
     kept = trips.where(F.col("passenger_count") < max_passengers).select(
         "pu_location_id", nearest_bucket("tpep_pickup_datetime").alias("slot"), "tpep_pickup_datetime", "total_amount"
     )
-    return apply_per_group(kept, ["pu_location_id", "slot"], fn, schema)
+    return apply_per_group(kept, ["pu_location_id", "slot"], fn, schema, max_group_rows)

@@ -78,6 +78,17 @@ def test_slot_summaries_brute_force(spark, small):
         assert got[k][:2] == v[:2] and got[k][2] == pytest.approx(v[2])
 
 
+def test_group_bound_is_checked(spark):
+    from quarry.functions.vectorized import apply_per_group
+
+    df = spark.createDataFrame([(1, 1.0)] * 5 + [(2, 2.0)], "k int, v double")
+    ok = apply_per_group(df, ["k"], lambda pdf: pdf.head(1), "k int, v double", max_group_rows=5)
+    assert sorted(tuple(r) for r in ok.collect()) == [(1, 1.0), (2, 2.0)]
+    too_big = apply_per_group(df, ["k"], lambda pdf: pdf.head(1), "k int, v double", max_group_rows=4)
+    with pytest.raises(Exception, match="exceeds 4 rows"):
+        too_big.collect()
+
+
 def test_series_and_setup_forms(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 0.0), (None, 1.0)], "a double, b double")
     double = series_udf(lambda s: s * 2, "double")
