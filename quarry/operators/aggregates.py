@@ -47,16 +47,6 @@ def pearson(x: str | Column, y: str | Column, nulls: str = "skip") -> Column:
     return F.try_divide(F.covar_samp(xc, yc), F.stddev_samp(xc) * F.stddev_samp(yc))
 
 
-def least_record(record: Column, ordering: Column) -> Column:
-    """The record whose ``ordering`` is least (``min_by``); ordering must be total."""
-    return F.min_by(record, ordering)
-
-
-def greatest_record(record: Column, ordering: Column) -> Column:
-    """The record whose ``ordering`` is greatest (``max_by``)."""
-    return F.max_by(record, ordering)
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows under ``order``; give a total order to make it exact.
 

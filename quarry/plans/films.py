@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import first_date
+from quarry.functions.columns import first_date, trim_spaces
 from quarry.operators.aggregates import pearson, ranked_top_k
 
 GROSS_PARTS = ("us_gross", "worldwide_gross", "us_dvd_sales")
@@ -160,7 +160,7 @@ def top_grossing(movies: DataFrame, k: int = 10) -> DataFrame:
 
 def title_words(movies: DataFrame) -> DataFrame:
     """One row per word of each title, with its 1-based position."""
-    trimmed = F.regexp_replace("title", r"^\s+|\s+$", "")
+    trimmed = trim_spaces("title")
     kept = movies.select(F.col("title"), trimmed.alias("_t")).where(F.col("_t") != "")
     return kept.select(
         "title", F.posexplode(F.split("_t", r"\s+")).alias("_pos", "word")

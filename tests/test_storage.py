@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.queries import storage as q
