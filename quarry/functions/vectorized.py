@@ -1,11 +1,12 @@
 """Running callers' Python functions on Spark, vectorised with Arrow.
 
 Python only runs where the caller supplies the logic.  Every form here moves
-whole Arrow batches between the JVM and the Python worker, never single rows:
+whole Arrow batches between the JVM and the Python worker, never single rows
+(plain ``Series -> Series`` and struct-returning functions are
+``F.pandas_udf`` as it is):
 
-* :func:`series_udf` / :func:`iterator_udf` - scalar functions on column batches
+* :func:`iterator_udf` - a scalar function on column batches with once-per-task set-up
 * :func:`series_aggregate` - a Series -> scalar aggregate for bounded groups
-* :func:`struct_udf` - several columns in, one record column out
 * :func:`map_batches` - a batch function that may change the row count
 * :func:`apply_per_group` - a function over each group of rows
 * :func:`exact_median` - a per-group function over a pre-aggregated histogram
@@ -28,11 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def series_udf(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
-    """Wrap ``fn(Series, ...) -> Series`` as a vectorised column function."""
-    return F.pandas_udf(fn, return_type)
-
-
 def iterator_udf(
     fn: Callable[..., pd.Series],
     return_type: str,
@@ -66,11 +62,6 @@ def series_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Cal
     return F.pandas_udf(run, return_type)
 
 
-def struct_udf(fn: Callable[..., pd.DataFrame], return_type: str) -> Callable[..., Column]:
-    """Wrap ``fn(Series, ...) -> DataFrame`` whose columns form one struct column."""
-    return F.pandas_udf(fn, return_type)
-
-
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str | None = None) -> DataFrame:
     """Pass every Arrow batch of ``df`` through ``fn``; the row count may change."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import nearest_bucket
-from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches, struct_udf
+from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches
 
 
 def per_mile(batch: tuple[pd.Series, pd.Series]) -> pd.Series:
@@ -58,7 +58,7 @@ def _metrics_frame(pickup: pd.Series, dropoff: pd.Series, miles: pd.Series) -> p
 
 def trip_metrics_pandas(trips: DataFrame) -> DataFrame:
     """The (duration, speed) record of each trip, computed by a struct-returning pandas function."""
-    metrics = struct_udf(_metrics_frame, "duration_min double, speed_mph double")
+    metrics = F.pandas_udf(_metrics_frame, "duration_min double, speed_mph double")
     return trips.select(
         "tpep_pickup_datetime",
         "pu_location_id",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.vectorized import _weighted_median, iterator_udf, series_udf
+from quarry.functions.vectorized import _weighted_median, iterator_udf
 from quarry.plans import trip_functions as tf
 from quarry.plans import trips
 from quarry.tables import read_table
@@ -91,7 +92,10 @@ def test_group_bound_is_checked(spark):
 
 def test_series_and_setup_forms(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 0.0), (None, 1.0)], "a double, b double")
-    double = series_udf(lambda s: s * 2, "double")
+    def twice(s: pd.Series) -> pd.Series:
+        return s * 2
+
+    double = F.pandas_udf(twice, "double")
     def with_offset(batch, state):
         a, b = batch
         return a + b + state
