@@ -1,6 +1,6 @@
 """Job: export well-rated comedies from a JSON-lines catalogue as JSON, best first.
 
-    spark-submit -m quarry.jobs.films_export <catalogue.json> <output-folder>
+    spark-submit --py-files quarry.zip quarry/jobs/films_export.py <catalogue.json> <output-folder>
 """
 
 from __future__ import annotations

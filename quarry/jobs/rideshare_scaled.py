@@ -1,6 +1,6 @@
 """Job: yearly ride-sharing gain over all historical trips, written as one-row CSV.
 
-    spark-submit -m quarry.jobs.rideshare_scaled <trips-parquet> <zones-csv> <output-folder>
+    spark-submit --py-files quarry.zip quarry/jobs/rideshare_scaled.py <trips-parquet> <zones-csv> <output-folder>
 
 Every historical trip is counted and scaled by the shareable share of a
 sample day, rather than filtered by passenger count.  The mean fare stays in

@@ -80,3 +80,23 @@ def test_warehouse_transfer_rerun_and_views(spark, small):
     assert stored.schema.simpleString() == read_table(spark, small, "salaries").schema.simpleString()
     views = warehouse_transfer.run(spark, conn, fresh_name("none"), ["titles"], copy=False)
     assert views.first().rows == expected["titles"] and spark.table("titles").count() == expected["titles"]
+
+
+def test_bucketed_copies_join_without_shuffle(spark, small):
+    conn = _derby()
+    for table in ("employees", "salaries", "departments"):
+        jdbc.write_table(read_table(spark, small, table), conn, table)
+    database = fresh_name("bucketed")
+    warehouse_transfer.run(
+        spark, conn, database, ["employees", "salaries", "departments"], True, fresh_path(spark, database), "emp_no", 4
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"`{database}`.`employees`").join(spark.table(f"`{database}`.`salaries`"), "emp_no")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == read_table(spark, small, "salaries").join(read_table(spark, small, "employees"), "emp_no").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert spark.table(f"`{database}`.`departments`").count() == 10
