@@ -24,17 +24,16 @@ def _trips(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "taxi_trips")
 
 
-def _verified(source: DataFrame, written: DataFrame) -> None:
-    if layout.fingerprint(source) != layout.fingerprint(written):
+def _verified(expected: tuple[int, int], written: DataFrame) -> None:
+    if layout.fingerprint(written) != expected:
         raise RuntimeError("rows read back differ from the rows written")
 
 
 def trips_even_files(spark: SparkSession, base: str, files_wanted: int = 8) -> DataFrame:
     """Rewrite trips as a fixed number of even Parquet files; report files, rows, largest share."""
     out = fresh_path(spark, "trips-even")
-    source = _trips(spark, base)
-    layout.write_even_files(source, out, files_wanted)
-    _verified(source, spark.read.parquet(out))
+    written = layout.write_even_files(_trips(spark, base), out, files_wanted)
+    _verified(written, spark.read.parquet(out))
     return layout.file_summary(spark, out).select(
         "files", "rows", (F.col("largest_file") / F.col("rows")).alias("largest_share")
     )
@@ -51,10 +50,11 @@ def trips_single_file_export(spark: SparkSession, base: str) -> DataFrame:
     """Long trips exported as exactly one headed CSV file, read back typed."""
     out = fresh_path(spark, "long-trips-csv")
     layout.write_single_file(_trips(spark, base).where(is_long()), out, "csv", header="true")
-    files_written = layout.file_row_counts(spark, out, "csv", TAXI_TRIPS_SCHEMA, header="true").count()
-    if files_written > 1:
-        raise RuntimeError(f"expected one data file, found {files_written}")
-    return files.read_csv(spark, out, TAXI_TRIPS_SCHEMA)
+    exported = files.read_csv(spark, out, TAXI_TRIPS_SCHEMA)
+    written = exported.inputFiles()
+    if len(written) != 1:
+        raise RuntimeError(f"expected one data file, found {len(written)}")
+    return exported
 
 
 def trips_target_size_write(spark: SparkSession, base: str, max_records: int = 100_000) -> DataFrame:

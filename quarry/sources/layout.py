@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import null_safe_fingerprint
@@ -39,22 +39,33 @@ def file_summary(spark: SparkSession, path: str, fmt: str = "parquet", schema: s
     )
 
 
+def _fingerprint_columns(df: DataFrame) -> list:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.sum(null_safe_fingerprint(df.columns).cast("decimal(38,0)")).alias("h"),
+    ]
+
+
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-independent 64-bit-hash sum: a cheap multiset check.
 
     Unlike comparing with ``exceptAll`` it needs no shuffle of the rows: each
     task adds up its own hashes.
     """
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(null_safe_fingerprint(df.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
+    row = df.agg(*_fingerprint_columns(df)).first()
     return int(row["n"]), int(row["h"] or 0)
 
 
-def write_even_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
-    """Rewrite ``df`` as exactly ``files`` files of near-equal row counts, replacing ``path``."""
-    df.repartition(files).write.mode("overwrite").format(fmt).save(path)
+def write_even_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> tuple[int, int]:
+    """Rewrite ``df`` as exactly ``files`` files of near-equal row counts, replacing ``path``.
+
+    Returns the :func:`fingerprint` of the rows written, gathered by an
+    ``Observation`` during the write itself rather than by another scan.
+    """
+    seen = Observation("written")
+    df.observe(seen, *_fingerprint_columns(df)).repartition(files).write.mode("overwrite").format(fmt).save(path)
+    metrics = seen.get
+    return int(metrics["n"]), int(metrics["h"] or 0)
 
 
 def write_compacted(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:

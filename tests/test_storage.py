@@ -25,6 +25,13 @@ def test_even_files(spark, small):
     assert row.files == 8 and row.rows == _count(small, "taxi_trips") and row.largest_share <= 0.2
 
 
+def test_even_files_fingerprint_matches_source(spark, odd):
+    t = read_table(spark, odd, "taxi_trips")
+    out = fresh_path(spark, "even")
+    assert layout.write_even_files(t, out, 4) == layout.fingerprint(t) == layout.fingerprint(spark.read.parquet(out))
+    assert layout.fingerprint(t.limit(10)) != layout.fingerprint(t.limit(11))
+
+
 def test_compact_files(spark, small):
     row = q.trips_compact_files(spark, small).first()
     assert 1 <= row.files <= 2 and row.rows == _count(small, "taxi_trips")
