@@ -84,10 +84,13 @@ def genre_rating(movies: DataFrame, required=("major_genre", "imdb_rating")) ->
     )
 
 
-def release_dates(movies: DataFrame, patterns=RELEASE_DATE_PATTERNS) -> DataFrame:
-    """Films with a release text, and the date from the first pattern that parses it."""
+def release_dates(movies: DataFrame, patterns=RELEASE_DATE_PATTERNS, latest_year: int | None = None) -> DataFrame:
+    """Films with a release text, and the date from the first pattern that parses it.
+
+    Two-digit years mean 2000-2099 unless ``latest_year`` moves later ones back a century.
+    """
     return movies.where(F.col("release_date").isNotNull()).select(
-        "title", "release_date", first_date("release_date", patterns).alias("release")
+        "title", "release_date", first_date("release_date", patterns, latest_year).alias("release")
     )
 
 

@@ -83,3 +83,5 @@ def test_release_patterns(spark):
 
     assert got == {"a": dt.date(1995, 4, 1), "b": dt.date(2095, 4, 7), "c": dt.date(1995, 4, 7), "d": dt.date(2095, 4, 7), "e": None, "f": None, "h": None}
     assert sorted(r.title for r in films.release_date_rejects(df).collect()) == ["e", "f", "h"]
+    century = {r.title: r.release for r in films.release_dates(df, latest_year=2020).collect()}
+    assert century["b"] == dt.date(1995, 4, 7) and century["d"] == dt.date(1995, 4, 7) and century["c"] == dt.date(1995, 4, 7)
