@@ -57,6 +57,9 @@ def trips_single_file_export(spark: SparkSession, base: str) -> DataFrame:
     return exported
 
 
+LONG_TRIPS_SQL = "SELECT * FROM taxi_trips WHERE trip_distance >= 30"
+
+
 def trips_target_size_write(spark: SparkSession, base: str, max_records: int = 100_000) -> DataFrame:
     """Odd trips (dropoff before pickup, or zero distance) written in files of at most max_records."""
     t = _trips(spark, base)

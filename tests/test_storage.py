@@ -42,6 +42,7 @@ def test_single_file_export(spark, odd):
     assert df.schema == read_table(spark, odd, "taxi_trips").schema
     expected = read_table(spark, odd, "taxi_trips").where("trip_distance >= 30")
     assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
+    assert_matches_sql(df, q.LONG_TRIPS_SQL, odd)
 
 
 def test_target_size_write_law(spark, odd):
