@@ -140,14 +140,18 @@ def shareable_counts(trips: DataFrame, max_passengers: int = 3) -> DataFrame:
 
 
 def payment_labels(spark: SparkSession) -> DataFrame:
-    """The payment-code lookup as a six-row DataFrame."""
-    return spark.createDataFrame(PAYMENT_LABELS, "payment_type INT, label STRING")
+    """The payment-code lookup as a six-row DataFrame, marked for broadcast.
+
+    A DataFrame built from local rows carries no size estimate, so the hint
+    states what its construction proves: six rows.
+    """
+    return F.broadcast(spark.createDataFrame(PAYMENT_LABELS, "payment_type INT, label STRING"))
 
 
 def trips_by_payment_type(trips: DataFrame, labels: DataFrame) -> DataFrame:
     """Trips per payment code, labelled from a lookup (left join)."""
     counts = trips.groupBy("payment_type").agg(_count())
-    return counts.join(F.broadcast(labels), "payment_type", "left").select("payment_type", "label", "total_trips")
+    return counts.join(labels, "payment_type", "left").select("payment_type", "label", "total_trips")
 
 
 def history_by_year_and_borough(history: DataFrame, zones: DataFrame) -> DataFrame:
@@ -193,7 +197,7 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
 def payment_by_length(trips: DataFrame, labels: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
     """How riders pay on long and short trips: trips per (length class, payment code), labelled."""
     counts = trips.groupBy(is_long(threshold=threshold).alias("is_long"), "payment_type").agg(_count())
-    return counts.join(F.broadcast(labels), "payment_type", "left").select("is_long", "payment_type", "label", "total_trips")
+    return counts.join(labels, "payment_type", "left").select("is_long", "payment_type", "label", "total_trips")
 
 
 def payment_by_day(trips: DataFrame) -> DataFrame:
