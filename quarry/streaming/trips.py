@@ -35,8 +35,14 @@ def trip_stream(spark: SparkSession, folder: str, schema: str, file_glob: str =
     )
 
 
-def start_pickup_counts(trips: DataFrame, zones: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep running pickup counts per zone; each batch rewrites the named snapshot."""
+def start_pickup_counts(
+    trips: DataFrame, zones: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep running pickup counts per zone; each batch rewrites the named snapshot.
+
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it runs a micro-batch ``every`` interval.
+    """
     counts = trips.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("total_trips"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -44,8 +50,7 @@ def start_pickup_counts(trips: DataFrame, zones: DataFrame, result_path: str, ch
         batch.join(names, "pu_location_id").write.mode("overwrite").parquet(result_path)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
@@ -55,7 +60,13 @@ def read_pickup_counts(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def start_shareable_partials(
-    trips: DataFrame, partials_path: str, checkpoint: str, max_passengers: int = 3, slot_seconds: int = 300, available_now: bool = True
+    trips: DataFrame,
+    partials_path: str,
+    checkpoint: str,
+    max_passengers: int = 3,
+    slot_seconds: int = 300,
+    available_now: bool = True,
+    every: str = "1 minute",
 ) -> StreamingQuery:
     """Reduce each micro-batch of trips to per-(slot, zone) partial sums, idempotently."""
 
@@ -68,8 +79,7 @@ def start_shareable_partials(
         partial.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
 
     writer = trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 

@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from quarry.jobs import films_export, films_format_export, rideshare_scaled, warehouse_transfer
+from quarry.jobs import films_export, films_format_export, rideshare_scaled, trip_streams, warehouse_transfer
 from quarry.scratch import fresh_name, fresh_path
 from quarry.sources import jdbc
 from quarry.tables import WORKFORCE_TABLES, read_table, table_path
@@ -100,3 +100,26 @@ def test_bucketed_copies_join_without_shuffle(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert spark.table(f"`{database}`.`departments`").count() == 10
+
+
+def test_trip_streams_job_catches_up_twice(spark, small):
+    trips = read_table(spark, small, "taxi_trips")
+    landing = fresh_path(spark, "landing")
+    out = fresh_path(spark, "streams")
+    first, second = trips.randomSplit([1.0, 1.0], seed=3)
+    first.coalesce(1).write.parquet(landing)
+    trip_streams.main([landing, table_path(small, "taxi_zones"), out, "--once"])
+    second.coalesce(1).write.mode("append").parquet(landing)
+    assert trip_streams.main([landing, table_path(small, "taxi_zones"), out, "--once"]) == 0
+    _, expected = duck_rows(
+        """SELECT count(*) FROM taxi_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id""", small
+    )
+    assert spark.read.parquet(f"{out}/counts").agg({"total_trips": "sum"}).first()[0] == expected[0][0]
+    _, shareable = duck_rows(
+        """SELECT count(*) FROM taxi_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id
+           WHERE t.passenger_count < 3""",
+        small,
+    )
+    groups = spark.read.parquet(f"{out}/groups")
+    assert groups.agg({"total_trips": "sum"}).first()[0] == shareable[0][0]
+    assert groups.count() == groups.select("pu_location_id", "approximate_datetime").distinct().count()
