@@ -6,8 +6,9 @@
 Progress lives in ``<output-folder>/checkpoints``, so a stopped job resumes
 without losing or double-counting trips.  ``--once`` processes what has
 landed and stops; otherwise the job runs until it is stopped.  Outputs:
-``counts`` (pickups per zone, named) and ``partials`` (per-batch group sums),
-merged into ``groups`` after a ``--once`` run.
+``counts`` (pickups per zone, named) and ``partials`` (per-batch group sums).
+A ``--once`` run then folds the partials into ``compacted`` (so later reads
+skip the folders already folded) and publishes the merged ``groups``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from quarry.streaming import trips as streams
 from quarry.tables import TAXI_TRIPS_SCHEMA
@@ -32,7 +34,10 @@ def run(spark: SparkSession, landing: str, zones_path: str, out: str, once: bool
         return None
     counts.awaitTermination()
     groups.awaitTermination()
-    return streams.publish_groups(streams.merge_shareable_partials(spark, f"{out}/partials", zones), f"{out}/groups")
+    last = spark.read.parquet(f"{out}/partials").agg(F.max("batch_id")).first()[0]
+    streams.compact_shareable_partials(spark, f"{out}/partials", f"{out}/compacted", int(last))
+    merged = streams.merge_shareable_partials(spark, f"{out}/partials", zones, compacted_root=f"{out}/compacted")
+    return streams.publish_groups(merged, f"{out}/groups")
 
 
 def main(argv: list[str] | None = None) -> int:

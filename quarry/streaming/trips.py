@@ -18,6 +18,7 @@ where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,12 +84,62 @@ def start_shareable_partials(
     return writer.start()
 
 
-def merge_shareable_partials(spark: SparkSession, partials_path: str, zones: DataFrame, slot_seconds: int = 300) -> DataFrame:
-    """Ride-share groups from all stored partials: one row per (zone, slot)."""
-    partials = spark.read.parquet(partials_path)
-    merged = partials.groupBy("slot", "pu_location_id").agg(
-        F.sum("total_trips").alias("total_trips"), F.sum("total_amount").alias("total_amount")
-    )
+_GROUP_KEY = ("slot", "pu_location_id")
+
+
+def _fold(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_GROUP_KEY).agg(F.sum("total_trips").alias("total_trips"), F.sum("total_amount").alias("total_amount"))
+
+
+def _latest_compaction(spark: SparkSession, compacted_root: str | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted version and the last batch it covers (-1 if none)."""
+    if compacted_root is None:
+        return None, -1
+    try:
+        versions = spark.read.parquet(compacted_root)
+    except AnalysisException:
+        return None, -1
+    through = versions.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, -1
+    return versions.where(F.col("through") == F.lit(through)).drop("through"), int(through)
+
+
+def _pending(spark: SparkSession, partials_path: str, after: int, through: int | None = None) -> DataFrame:
+    parts = spark.read.parquet(partials_path).where(F.col("batch_id") > F.lit(after))
+    if through is not None:
+        parts = parts.where(F.col("batch_id") <= F.lit(through))
+    return parts.drop("batch_id")
+
+
+def compact_shareable_partials(spark: SparkSession, partials_path: str, compacted_root: str, through_batch: int) -> int:
+    """Fold the partials of batches up to ``through_batch`` into a new compacted version.
+
+    The new version (``through=<batch>``) is the previous one plus the
+    partials after it, reduced by key; older versions and partial folders
+    are left in place but are no longer read, since readers prune
+    ``batch_id`` and ``through``.  Returns the batch the compaction covers.
+    """
+    previous, after = _latest_compaction(spark, compacted_root)
+    if through_batch <= after:
+        return after
+    pending = _pending(spark, partials_path, after, through_batch)
+    parts = pending if previous is None else previous.unionByName(pending)
+    _fold(parts).write.mode("overwrite").parquet(f"{compacted_root}/through={through_batch}")
+    return through_batch
+
+
+def merge_shareable_partials(
+    spark: SparkSession, partials_path: str, zones: DataFrame, slot_seconds: int = 300, compacted_root: str | None = None
+) -> DataFrame:
+    """Ride-share groups from the stored partials: one row per (zone, slot).
+
+    With ``compacted_root`` the newest compacted version is read together
+    with only the partials written after it.
+    """
+    previous, after = _latest_compaction(spark, compacted_root)
+    pending = _pending(spark, partials_path, after)
+    merged = _fold(pending if previous is None else previous.unionByName(pending))
     names = zones.select(F.col("location_id").alias("pu_location_id"), "borough", "zone")
     return merged.join(names, "pu_location_id").select(
         "pu_location_id", "total_trips", "total_amount", bucket_label("slot", slot_seconds).alias("approximate_datetime"), "borough", "zone"

@@ -171,3 +171,21 @@ def test_streams_restart_without_loss(spark, small):
     groups = streams.merge_shareable_partials(spark, f"{work}/partials", zones)
     assert_matches_sql(groups, trip_queries.SHAREABLE_GROUPS_SQL, small)
     assert len(os.listdir(f"{work}/partials".removeprefix("file:"))) >= 3
+
+
+def test_compaction_keeps_groups_whole(spark, small):
+    trips = read_table(spark, small, "taxi_trips")
+    zones = read_table(spark, small, "taxi_zones")
+    landing = fresh_path(spark, "landing-compact")
+    work = fresh_path(spark, "compact")
+    for part in trips.randomSplit([1.0, 1.0, 1.0, 1.0], seed=11):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    source = streams.trip_stream(spark, landing, TAXI_TRIPS_SCHEMA, file_glob="*.parquet")
+    streams.start_shareable_partials(source, f"{work}/partials", f"{work}/ck").awaitTermination()
+    assert streams.compact_shareable_partials(spark, f"{work}/partials", f"{work}/compacted", 1) == 1
+    assert streams.compact_shareable_partials(spark, f"{work}/partials", f"{work}/compacted", 2) == 2
+    assert streams.compact_shareable_partials(spark, f"{work}/partials", f"{work}/compacted", 1) == 2
+    merged = streams.merge_shareable_partials(spark, f"{work}/partials", zones, compacted_root=f"{work}/compacted")
+    assert_matches_sql(merged, trip_queries.SHAREABLE_GROUPS_SQL, small)
+    plain = streams.merge_shareable_partials(spark, f"{work}/partials", zones)
+    assert_matches_sql(plain, trip_queries.SHAREABLE_GROUPS_SQL, small)
