@@ -19,15 +19,22 @@ pattern for a key that may hold a third of the rows: aggregate to
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from typing import Tuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Functions of this package are serialised with the task rather than
+# imported by name on the executors, so Python workers need not have the
+# package installed (or on their path) to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 
 def iterator_udf(
     fn: Callable[..., pd.Series],
