@@ -23,12 +23,24 @@ from quarry.streaming import trips as streams
 from quarry.tables import TAXI_TRIPS_SCHEMA
 
 
-def run(spark: SparkSession, landing: str, zones_path: str, out: str, once: bool = True, every: str = "1 minute", files_per_batch: int = 1):
+def run(
+    spark: SparkSession,
+    landing: str,
+    zones_path: str,
+    out: str,
+    once: bool = True,
+    every: str = "1 minute",
+    files_per_batch: int = 1,
+):
     """Start both streams; with ``once`` wait for them and publish the merged groups."""
     zones = spark.read.parquet(zones_path)
-    source = streams.trip_stream(spark, landing, TAXI_TRIPS_SCHEMA, file_glob="*.parquet", files_per_batch=files_per_batch)
-    counts = streams.start_pickup_counts(source, zones, f"{out}/counts", f"{out}/checkpoints/counts", available_now=once, every=every)
-    groups = streams.start_shareable_partials(source, f"{out}/partials", f"{out}/checkpoints/groups", available_now=once, every=every)
+    source = streams.trip_stream(spark, landing, TAXI_TRIPS_SCHEMA, "*.parquet", files_per_batch)
+    counts = streams.start_pickup_counts(
+        source, zones, f"{out}/counts", f"{out}/checkpoints/counts", available_now=once, every=every
+    )
+    groups = streams.start_shareable_partials(
+        source, f"{out}/partials", f"{out}/checkpoints/groups", available_now=once, every=every
+    )
     if not once:
         spark.streams.awaitAnyTermination()
         return None

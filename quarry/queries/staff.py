@@ -12,9 +12,13 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, base, n) for n in names]
+
+
 def staff_max_salary(spark: SparkSession, base: str) -> DataFrame:
     """Each employee with their highest-ever salary."""
-    return staff.max_salaries(_t(spark, base, "employees"), _t(spark, base, "salaries"))
+    return staff.max_salaries(*_tables(spark, base, "employees", "salaries"))
 
 
 MAX_SALARY_SQL = """
@@ -25,15 +29,17 @@ JOIN (SELECT emp_no, max(salary) AS max_salary FROM salaries GROUP BY emp_no) m
 
 def staff_never_managers(spark: SparkSession, base: str) -> DataFrame:
     """Employees who never managed a department."""
-    return staff.never_managers(_t(spark, base, "employees"), _t(spark, base, "dept_manager"))
+    return staff.never_managers(*_tables(spark, base, "employees", "dept_manager"))
 
 
-NEVER_MANAGERS_SQL = "SELECT * FROM employees e WHERE NOT EXISTS (SELECT 1 FROM dept_manager m WHERE m.emp_no = e.emp_no)"
+NEVER_MANAGERS_SQL = """
+SELECT * FROM employees e WHERE NOT EXISTS (SELECT 1 FROM dept_manager m WHERE m.emp_no = e.emp_no)
+"""
 
 
 def staff_ever_managers(spark: SparkSession, base: str) -> DataFrame:
     """Employees who manage or once managed a department."""
-    return staff.ever_managers(_t(spark, base, "employees"), _t(spark, base, "dept_manager"))
+    return staff.ever_managers(*_tables(spark, base, "employees", "dept_manager"))
 
 
 EVER_MANAGERS_SQL = "SELECT * FROM employees e WHERE EXISTS (SELECT 1 FROM dept_manager m WHERE m.emp_no = e.emp_no)"
@@ -41,7 +47,7 @@ EVER_MANAGERS_SQL = "SELECT * FROM employees e WHERE EXISTS (SELECT 1 FROM dept_
 
 def staff_top_paid_all_titles(spark: SparkSession, base: str) -> DataFrame:
     """Top ten highest-ever earners with every title held."""
-    return staff.top_paid_with_titles(_t(spark, base, "employees"), _t(spark, base, "salaries"), _t(spark, base, "titles"))
+    return staff.top_paid_with_titles(*_tables(spark, base, "employees", "salaries", "titles"))
 
 
 TOP_PAID_ALL_TITLES_SQL = """
@@ -58,7 +64,7 @@ GROUP BY b.emp_no, b.first_name, b.last_name, b.max_salary, t.title
 
 def staff_top_paid_current(spark: SparkSession, base: str) -> DataFrame:
     """Top ten latest salary records with name and latest title."""
-    return staff.top_paid_current(_t(spark, base, "employees"), _t(spark, base, "salaries"), _t(spark, base, "titles"))
+    return staff.top_paid_current(*_tables(spark, base, "employees", "salaries", "titles"))
 
 
 TOP_PAID_CURRENT_SQL = """
@@ -77,7 +83,9 @@ def staff_hired_between(spark: SparkSession, base: str) -> DataFrame:
     return staff.hired_between(_t(spark, base, "employees"))
 
 
-HIRED_BETWEEN_SQL = "SELECT count(*) AS hired FROM employees WHERE hire_date BETWEEN DATE '1999-01-01' AND DATE '2000-01-01'"
+HIRED_BETWEEN_SQL = """
+SELECT count(*) AS hired FROM employees WHERE hire_date BETWEEN DATE '1999-01-01' AND DATE '2000-01-01'
+"""
 
 _COHORT_PAIRS = """
 WITH cohort AS (SELECT emp_no FROM employees WHERE hire_date BETWEEN DATE '1999-01-01' AND DATE '2000-01-01'),
@@ -90,7 +98,7 @@ avg_by_dept AS (
 
 def staff_dept_avg_salary(spark: SparkSession, base: str) -> DataFrame:
     """Cohort mean salary per department."""
-    return staff.cohort_dept_avg_salary(_t(spark, base, "employees"), _t(spark, base, "dept_emp"), _t(spark, base, "salaries"))
+    return staff.cohort_dept_avg_salary(*_tables(spark, base, "employees", "dept_emp", "salaries"))
 
 
 COHORT_DEPT_AVG_SQL = _COHORT_PAIRS + "SELECT * FROM avg_by_dept"
@@ -99,7 +107,7 @@ COHORT_DEPT_AVG_SQL = _COHORT_PAIRS + "SELECT * FROM avg_by_dept"
 def staff_best_paying_dept(spark: SparkSession, base: str) -> DataFrame:
     """The department with the highest cohort mean salary."""
     return staff.best_paying_dept(
-        _t(spark, base, "employees"), _t(spark, base, "dept_emp"), _t(spark, base, "salaries"), _t(spark, base, "departments")
+        *_tables(spark, base, "employees", "dept_emp", "salaries", "departments")
     )
 
 
@@ -122,7 +130,7 @@ SELECT * FROM salaries s WHERE s.to_date = (SELECT max(to_date) FROM salaries x
 
 def staff_current_manager(spark: SparkSession, base: str) -> DataFrame:
     """Current memberships paired with their department's current manager."""
-    return staff.current_manager_pairs(_t(spark, base, "employees"), _t(spark, base, "dept_emp"), _t(spark, base, "dept_manager"))
+    return staff.current_manager_pairs(*_tables(spark, base, "employees", "dept_emp", "dept_manager"))
 
 
 CURRENT_MANAGER_SQL = """
@@ -140,7 +148,9 @@ def staff_tenure_years(spark: SparkSession, base: str) -> DataFrame:
     return staff.tenure_years(_t(spark, base, "employees"))
 
 
-TENURE_SQL = "SELECT emp_no, hire_date, datediff('day', hire_date, DATE '2002-08-01') / 365.0 AS tenure_years FROM employees"
+TENURE_SQL = """
+SELECT emp_no, hire_date, datediff('day', hire_date, DATE '2002-08-01') / 365.0 AS tenure_years FROM employees
+"""
 
 
 def staff_age_today(spark: SparkSession, base: str) -> DataFrame:
@@ -163,7 +173,7 @@ FROM salaries GROUP BY emp_no
 
 def staff_dept_array_join(spark: SparkSession, base: str) -> DataFrame:
     """Departments matched to employees by membership in their department list."""
-    return staff.dept_array_join(_t(spark, base, "employees"), _t(spark, base, "dept_emp"), _t(spark, base, "departments"))
+    return staff.dept_array_join(*_tables(spark, base, "employees", "dept_emp", "departments"))
 
 
 DEPT_ARRAY_JOIN_SQL = """
@@ -174,7 +184,7 @@ FROM employees e JOIN dept_emp de ON e.emp_no = de.emp_no JOIN departments d ON
 
 def staff_dept_array_full_join(spark: SparkSession, base: str) -> DataFrame:
     """Full outer array-membership join of employees and departments."""
-    return staff.dept_array_full_join(_t(spark, base, "employees"), _t(spark, base, "dept_emp"), _t(spark, base, "departments"))
+    return staff.dept_array_full_join(*_tables(spark, base, "employees", "dept_emp", "departments"))
 
 
 DEPT_ARRAY_FULL_JOIN_SQL = DEPT_ARRAY_JOIN_SQL + """
@@ -189,7 +199,7 @@ WHERE NOT EXISTS (SELECT 1 FROM dept_emp de JOIN employees e ON e.emp_no = de.em
 
 def staff_dept_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Current memberships and departments as nested record pairs."""
-    return staff.current_dept_pairs(_t(spark, base, "dept_emp"), _t(spark, base, "departments"))
+    return staff.current_dept_pairs(*_tables(spark, base, "dept_emp", "departments"))
 
 
 DEPT_PAIRS_SQL = """
@@ -202,7 +212,7 @@ WHERE de.to_date = DATE '9999-01-01'
 
 def staff_dept_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Current head count per department, from either side."""
-    return staff.dept_coverage(_t(spark, base, "dept_emp"), _t(spark, base, "departments"))
+    return staff.dept_coverage(*_tables(spark, base, "dept_emp", "departments"))
 
 
 DEPT_COVERAGE_SQL = """
@@ -214,7 +224,7 @@ FULL OUTER JOIN departments d ON c.dept_no = d.dept_no
 
 def dept_title_grid(spark: SparkSession, base: str) -> DataFrame:
     """Head count for every department and current title."""
-    return staff.dept_title_grid(_t(spark, base, "departments"), _t(spark, base, "titles"), _t(spark, base, "dept_emp"))
+    return staff.dept_title_grid(*_tables(spark, base, "departments", "titles", "dept_emp"))
 
 
 DEPT_TITLE_GRID_SQL = """
@@ -249,7 +259,7 @@ SELECT emp_no, first_name, last_name, upper(first_name || ' ' || last_name) AS f
 
 def staff_probation_end(spark: SparkSession, base: str) -> DataFrame:
     """Probation end and notice dates per salary record."""
-    return staff.probation_and_notice(_t(spark, base, "employees"), _t(spark, base, "salaries"))
+    return staff.probation_and_notice(*_tables(spark, base, "employees", "salaries"))
 
 
 PROBATION_SQL = """
