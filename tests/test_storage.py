@@ -189,3 +189,26 @@ def test_compaction_keeps_groups_whole(spark, small):
     assert_matches_sql(merged, trip_queries.SHAREABLE_GROUPS_SQL, small)
     plain = streams.merge_shareable_partials(spark, f"{work}/partials", zones)
     assert_matches_sql(plain, trip_queries.SHAREABLE_GROUPS_SQL, small)
+
+
+def test_json_reader_options(spark, tmp_path):
+    # Made-up records with single quotes and a month-name date.
+    path = tmp_path / "orders.json"
+    path.write_text("{'id': 1, 'placed': '7-Apr-1995'}\n{'id': 2, 'placed': 'soon'}\n")
+    df = files.read_json(spark, str(path), "id long, placed date", allowSingleQuotes="true", dateFormat="d-MMM-yyyy")
+    rows = sorted(tuple(r) for r in df.collect())
+    import datetime as dt
+
+    assert rows == [(1, dt.date(1995, 4, 7)), (2, None)]
+
+
+def test_csv_reader_options(spark, tmp_path):
+    # Made-up quotes separated by semicolons, with a null token and a month-name date.
+    path = tmp_path / "quotes.csv"
+    path.write_text("symbol;date;price\nAAAA;Jan 1 2000;10.5\nBBBB;Feb 1 2000;NA\n")
+    df = files.read_csv(spark, str(path), "symbol string, date date, price double", sep=";", nullValue="NA", dateFormat="MMM d yyyy")
+    import datetime as dt
+
+    assert sorted(tuple(r) for r in df.collect()) == [("AAAA", dt.date(2000, 1, 1), 10.5), ("BBBB", dt.date(2000, 2, 1), None)]
+    inferred = files.read_csv(spark, str(path), sep=";")
+    assert inferred.columns == ["symbol", "date", "price"]
