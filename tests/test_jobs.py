@@ -123,3 +123,19 @@ def test_trip_streams_job_catches_up_twice(spark, small):
     groups = spark.read.parquet(f"{out}/groups")
     assert groups.agg({"total_trips": "sum"}).first()[0] == shareable[0][0]
     assert groups.count() == groups.select("pu_location_id", "approximate_datetime").distinct().count()
+
+
+def test_split_reads_are_parallel_and_complete(spark, small):
+    conn = _derby()
+    for table in ("employees", "departments"):
+        jdbc.write_table(read_table(spark, small, table), conn, table)
+    split = jdbc.read_table(spark, conn, "employees", "emp_no", 10_000, 10_100, 4)
+    assert split.rdd.getNumPartitions() == 4
+    assert split.count() == read_table(spark, small, "employees").count()
+    database = fresh_name("split")
+    got = warehouse_transfer.main(
+        [conn.url, database, "employees", "departments", "--driver", DERBY, "--split", "emp_no:10000:10100:4"]
+    )
+    assert got == 0
+    assert spark.table(f"`{database}`.`employees`").count() == read_table(spark, small, "employees").count()
+    assert spark.table(f"`{database}`.`departments`").count() == 10
