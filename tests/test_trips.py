@@ -56,10 +56,12 @@ def test_total_impact_closed_form(spark, medium):
     assert total == pytest.approx(n * (0.009 * fare - 0.005), rel=1e-9)
 
 
-def test_approx_routes_within_error(spark, medium):
-    got = {r[0]: r[1] for r in q.trips_approx_distinct_routes(spark, medium).collect()}
+@pytest.mark.parametrize("which", ["small", "medium", "odd"])
+def test_approx_routes_within_error(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {r[0]: r[1] for r in q.trips_approx_distinct_routes(spark, base).collect()}
     _, exact = duck_rows(
-        "SELECT pu_location_id, count(DISTINCT do_location_id) FROM taxi_trips GROUP BY 1", medium
+        "SELECT pu_location_id, count(DISTINCT do_location_id) FROM taxi_trips GROUP BY 1", base
     )
     assert set(got) == {r[0] for r in exact}
     for zone, n in exact:
