@@ -2,7 +2,7 @@
 
     python -m quarry --list
     python -m quarry trips_by_zone /data/taxi                  # print the first rows
-    python -m quarry trips_by_zone /data/taxi --out /tmp/zones --format parquet
+    python -m quarry trips_by_zone /data/taxi --out /data/out/zones --format parquet
 
 ``/data/taxi`` is the folder holding the Parquet tables.
 """
