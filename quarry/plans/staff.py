@@ -46,8 +46,16 @@ def ever_managers(employees: DataFrame, managers: DataFrame) -> DataFrame:
 
 
 def top_paid_with_titles(employees: DataFrame, salaries: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest-ever earners, with every title each held and when it last ended."""
-    best = top_k(max_salaries(employees, salaries), k, [F.desc("max_salary"), F.asc("emp_no")])
+    """The k highest-ever earners, with every title each held and when it last ended.
+
+    Only (emp_no, max_salary) pairs of known employees are ranked; names are
+    joined to the k winners alone, so no name column rides through the
+    large join.
+    """
+    pay = salaries.groupBy("emp_no").agg(F.max("salary").alias("max_salary"))
+    known = pay.join(employees.select("emp_no"), "emp_no", "left_semi")
+    winners = top_k(known, k, [F.desc("max_salary"), F.asc("emp_no")])
+    best = winners.join(employees.select("emp_no", "first_name", "last_name"), "emp_no")
     held = titles.join(best.select("emp_no"), "emp_no", "left_semi").groupBy("emp_no", "title").agg(
         F.max("to_date").alias("last_to_date")
     )
