@@ -256,3 +256,21 @@ def history_by_payment(history: DataFrame) -> DataFrame:
     return history.groupBy(F.year("pickup_datetime").alias("pickup_year"), payment_label().alias("payment")).agg(
         _count(), F.sum("total_amount").alias("total_amount")
     )
+
+
+def tip_share(trips: DataFrame, labels: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
+    """Tips as a share of fares per (length class, payment code): who tips, on which rides.
+
+    The share is summed tips over summed fares of the group (NULL when the
+    fares sum to zero), so single zero or refunded fares cannot dominate it.
+    """
+    sums = trips.groupBy(is_long(threshold=threshold).alias("is_long"), "payment_type").agg(
+        _count(), F.sum("tip_amount").alias("total_tips"), F.sum("fare_amount").alias("total_fares")
+    )
+    return sums.join(labels, "payment_type", "left").select(
+        "is_long",
+        "payment_type",
+        "label",
+        "total_trips",
+        F.try_divide(F.col("total_tips"), F.nullif(F.col("total_fares"), F.lit(0.0))).alias("tip_share"),
+    )

@@ -343,3 +343,21 @@ SELECT CAST(year(h.pickup_datetime) AS INTEGER) AS pickup_year, coalesce(s.label
 FROM taxi_history h LEFT JOIN spellings s ON upper(trim(h.payment_type)) = s.spelling
 GROUP BY 1, 2
 """
+
+
+def trips_tip_share_by_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Tips as a share of fares per trip length class and payment type."""
+    return trips.tip_share(_trips(spark, base), trips.payment_labels(spark))
+
+
+TIP_SHARE_SQL = """
+WITH labels(payment_type, label) AS (
+  VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'), (6, 'Voided trip')),
+s AS (
+  SELECT trip_distance >= 30 AS is_long, payment_type, count(*) AS total_trips,
+         sum(tip_amount) AS tips, sum(fare_amount) AS fares
+  FROM taxi_trips GROUP BY 1, 2)
+SELECT s.is_long, s.payment_type, l.label, s.total_trips,
+       CASE WHEN s.fares <> 0 THEN s.tips / s.fares END AS tip_share
+FROM s LEFT JOIN labels l ON s.payment_type = l.payment_type
+"""

@@ -33,6 +33,7 @@ CASES = [
     (q.trips_payment_daily, q.PAYMENT_BY_DAY_SQL, ["pickup_day", "payment_type"]),
     (q.trips_top_dropoff_zones, q.TOP_DROPOFF_ZONES_SQL, None),
     (q.history_trips_by_payment, q.HISTORY_BY_PAYMENT_SQL, None),
+    (q.trips_tip_share_by_payment, q.TIP_SHARE_SQL, None),
 ]
 
 
