@@ -10,7 +10,8 @@ Two state designs, chosen by how the key space grows:
   slot without dropping trips.  Instead each micro-batch reduces its own rows
   to per-group partial sums and writes them to ``partials/batch_id=<id>``;
   a replayed batch overwrites its own folder, so restarts neither lose nor
-  double-count trips.  Readers merge the partials by key.
+  double-count trips.  Readers merge the partials by key; compaction folds
+  them into versioned tables so readers skip the folders already folded.
 
 Both keep their progress in a checkpoint folder, so a stopped query resumes
 where it left off.
