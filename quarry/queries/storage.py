@@ -35,7 +35,7 @@ def trips_even_files(spark: SparkSession, base: str, files_wanted: int = 8) -> D
     written = layout.write_even_files(_trips(spark, base), out, files_wanted)
     _verified(written, spark.read.parquet(out))
     return layout.file_summary(spark, out).select(
-        "files", "rows", (F.col("largest_file") / F.col("rows")).alias("largest_share")
+        "files", "rows", F.try_divide(F.col("largest_file"), F.col("rows")).alias("largest_share")
     )
 
 
