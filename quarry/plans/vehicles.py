@@ -31,7 +31,7 @@ def mean_power(cars: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("horsepower"), F.lit(0))).alias("_total"),
         F.count(F.lit(1)).alias("_rows"),
         F.avg("horsepower").alias("mean_hp"),
-    ).select(F.expr("_total div _rows").alias("mean_hp_floor"), "mean_hp")
+    ).select(F.when(F.col("_rows") > 0, F.expr("_total div _rows")).alias("mean_hp_floor"), "mean_hp")
 
 
 def conform(

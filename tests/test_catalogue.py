@@ -70,3 +70,11 @@ def test_price_ties(spark):
     assert peaks == {"AAAA": ("Jan 1 2000", 5.0), "BBBB": ("a", 1.0)}
     low = prices.symbol_low(stocks).first()
     assert (low.symbol, low.quotes, low.low_date, low.low_price) == ("AAAA", 4, "Jan 1 2000", 5.0)
+
+
+def test_mean_power_on_empty_and_null_rows(spark):
+    cars = spark.createDataFrame([("a", 100), ("b", None), ("c", 51)], "name string, horsepower bigint")
+    row = vehicles.mean_power(cars).first()
+    assert (row.mean_hp_floor, row.mean_hp) == (50, 75.5)
+    empty = vehicles.mean_power(cars.where("false")).first()
+    assert (empty.mean_hp_floor, empty.mean_hp) == (None, None)
