@@ -61,14 +61,21 @@ def ranked_top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+def with_row_index(df: DataFrame, name: str = "row_index", checkpoint_input: bool = False) -> DataFrame:
     """Number rows 0, 1, 2, ... in their current partition order, without a global sort.
 
     Each row's index is its partition's offset (a running sum over one count
     per partition) plus its place within the partition, read from
     ``monotonically_increasing_id``.  Only the per-partition counts, one row
     per partition, meet in one task.  For a file scan the order is the stored order.
+
+    The input is read twice (counts, then numbering), so both reads must
+    give the same partitions, as a file scan does.  For an input that ends
+    in a shuffle, ``checkpoint_input`` first writes it to the session's
+    checkpoint folder, which fixes its partitions and cuts its lineage.
     """
+    if checkpoint_input:
+        df = df.checkpoint()
     tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -87,6 +87,14 @@ def test_row_index_is_dense_and_ordered(spark):
     assert sorted(got) == [(i, i) for i in range(1000)]
 
 
+def test_row_index_after_a_shuffle(spark):
+    from quarry.operators.aggregates import with_row_index
+
+    df = spark.range(0, 500, numPartitions=5).groupBy((F.col("id") % 97).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    got = sorted(r.row_index for r in with_row_index(df, checkpoint_input=True).collect())
+    assert got == list(range(97))
+
+
 def test_nested_pairs_null_side(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string")
     right = spark.createDataFrame([(1, "r")], "k int, y string")
