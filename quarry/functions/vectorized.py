@@ -26,10 +26,12 @@ from typing import Tuple
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.aggregates import bounded_groups
+
 # Functions of this package are serialised with the task rather than
 # imported by name on the executors, so Python workers need not have the
 # package installed (or on their path) to run them.
@@ -79,21 +81,6 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema or df.schema)
 
 
-def bounded_groups(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    """``df`` unchanged, but the query fails if any group of ``keys`` has more than ``max_rows`` rows.
-
-    The count is a window over the same hash partitioning a following
-    per-group step needs, so it adds no shuffle; a group over the bound stops
-    the job with a clear error instead of exhausting one worker's memory.
-    """
-    size = F.col("_group_rows")
-    guard = F.when(size <= F.lit(max_rows), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit(f"a group of {keys} exceeds {max_rows} rows: "), size.cast("string")))
-    )
-    counted = df.withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.where(guard).drop("_group_rows")
-
-
 def apply_per_group(
     df: DataFrame,
     keys: list[str],

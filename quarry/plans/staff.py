@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import days_over_365, title_words
-from quarry.operators.aggregates import latest_per_key, sorted_records, top_k
+from quarry.operators.aggregates import bounded_groups, latest_per_key, sorted_records, top_k
 from quarry.operators.joins import array_member_full_join, array_member_join, nested_pair_join
 from quarry.scratch import fresh_name
 
@@ -187,8 +187,14 @@ def age_today(employees: DataFrame) -> DataFrame:
     )
 
 
-def salary_history(salaries: DataFrame) -> DataFrame:
-    """Each employee's salary records as one list ordered by from_date, to_date, salary."""
+def salary_history(salaries: DataFrame, max_records: int | None = 100_000) -> DataFrame:
+    """Each employee's salary records as one list ordered by from_date, to_date, salary.
+
+    A list is one result row, so its size is bounded by one person's records;
+    ``max_records`` checks that bound on the same partitioning as the grouping.
+    """
+    if max_records is not None:
+        salaries = bounded_groups(salaries, ["emp_no"], max_records)
     return salaries.groupBy("emp_no").agg(
         F.count(F.lit(1)).alias("n"), sorted_records(["from_date", "to_date", "salary"]).alias("history")
     )
