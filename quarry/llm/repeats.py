@@ -9,8 +9,10 @@ Positions are sampled for the first round.  Among the 32-byte strings inside
 each 200-byte string, the one with the least identifier is its anchor.  Equal
 strings have equal anchors, so a string whose anchor's bucket has one member is
 unique and drops out.  Neighbouring strings with one anchor form a run, and
-runs are refined and compared as a whole; only where whole runs differ, at the
-edges of a repeat, are single strings compared.
+runs are refined and compared as a whole.  Where whole runs differ, at the edges
+of a repeat, the strings that start and end with the anchor show how far a run
+agrees with any other on either side; only single strings within that reach are
+compared.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from quarry.llm.frames import free_name, text_key, written
 from quarry.llm.textbytes import chunks, mix, text_buffers
 
 LENGTH, ANCHOR = 200, 32
+#: How far beyond the anchor runs are compared on either side, in steps up to a whole string.
+REACHES = (42, 84, 126, 168)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +80,7 @@ def _runs(texts: DataFrame) -> DataFrame:
     """One row per run: its text's key, first and last start, its anchor's bucket, and its own identifier."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["k1", "k2", "first", "last", "bucket", "w1", "w2"]
+        names = ["k1", "k2", "first", "last", "anchor", "bucket", "w1", "w2"]
         for batch in batches:
             data, offsets = text_buffers(batch.column("text"))
             for a, b in chunks(offsets):
@@ -84,11 +88,63 @@ def _runs(texts: DataFrame) -> DataFrame:
                 runs = Runs(data[offsets[a] : offsets[b]], local)
                 if len(runs.owner):
                     keys = [batch.column(k)[a:b].take(pa.array(runs.owner)) for k in ("k1", "k2")]
-                    places = [pa.array((x - local[runs.owner]).astype(np.int32)) for x in (runs.first, runs.last)]
+                    places = [pa.array((x - local[runs.owner]).astype(np.int32)) for x in (runs.first, runs.last, runs.anchor)]
                     ids = [pa.array(x.astype(np.int64)) for x in (runs.bucket, *runs.whole)]
                     yield pa.RecordBatch.from_arrays([*keys, *places, *ids], names)
 
-    return texts.mapInArrow(find, "k1 long, k2 long, first int, last int, bucket long, w1 long, w2 long")
+    return texts.mapInArrow(find, "k1 long, k2 long, first int, last int, anchor int, bucket long, w1 long, w2 long")
+
+
+def _with_texts(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row for each text that has some of ``runs``: its key, its text, and these runs."""
+    grouped = runs.groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    one_each = texts.join(grouped.select("k1", "k2"), ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
+    return one_each.join(grouped, ["k1", "k2"]).select("k1", "k2", "text", "runs")
+
+
+def _each_run(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """Of each chunk of texts: the bytes, and for each run its text's row, that text's offset, and the run's places."""
+    data, offsets = text_buffers(batch.column("text"))
+    lists = batch.column("runs")
+    ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    places = {c: lists.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last", "anchor")}
+    for a, b in chunks(offsets):
+        row = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1]))
+        yield data[offsets[a] : offsets[b]], row, offsets[row] - offsets[a], {c: v[ends[a] : ends[b]] for c, v in places.items()}
+
+
+def _reach(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``runs``, shortened to the starts that can repeat.
+
+    ``side`` is negative before the anchor and positive after it; its size is the step of :data:`REACHES`.
+    """
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("size").to_numpy()
+            for data, row, offset, run in _each_run(batch):
+                by_size = dict(bucket_ids(data, LENGTH, 1))
+                for step, reach in enumerate(REACHES, 1):
+                    length = ANCHOR + reach
+                    part = max(s for s in by_size if s <= length)
+                    for side, begin in ((-step, run["anchor"] - reach), (step, run["anchor"])):
+                        inside = (begin >= 0) & (begin + length <= size[row])
+                        at = (offset + begin)[inside]
+                        ids = mix(by_size[part][at] * _STEP + by_size[part][at + length - part] + np.uint64(side % 16))
+                        keys = [batch.column(k).take(pa.array(row[inside])) for k in ("k1", "k2")]
+                        more = [pa.array(run["first"][inside].astype(np.int32)), pa.array(np.full(len(at), side, np.int32)), pa.array(ids.astype(np.int64))]
+                        yield pa.RecordBatch.from_arrays([*keys, *more], ["k1", "k2", "first", "side", "id"])
+
+    sized = _with_texts(runs, texts).withColumn("size", F.octet_length("text"))
+    extended = written(sized.mapInArrow(extend, "k1 long, k2 long, first int, side int, id long"), "repeat-reach")
+    shared = extended.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    steps = extended.join(shared, "id").groupBy("k1", "k2", "first").agg(F.min("side").alias("before"), F.max("side").alias("after"))
+    # A run agrees with another up to somewhere before the next step.
+    limit = lambda step: F.element_at(F.array(*map(F.lit, (*REACHES, REACHES[-1] + 1))), F.greatest(step, F.lit(0)) + 1) - 1
+    reached = runs.join(steps, ["k1", "k2", "first"])
+    low = F.greatest("first", F.col("anchor") - limit(-F.col("before")))
+    high = F.least("last", F.col("anchor") - REACHES[-1] + limit(F.col("after")))
+    return reached.select("k1", "k2", low.alias("first"), high.alias("last"), "anchor").where("first <= last")
 
 
 def _strings(runs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -96,24 +152,15 @@ def _strings(runs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffers(batch.column("text"))
-            lists = batch.column("runs")
-            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            first, last = (lists.flatten().field(c).to_numpy() for c in ("first", "last"))
-            for a, b in chunks(offsets):
-                part = slice(ends[a], ends[b])
-                owner = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1]))
-                counts = last[part] - first[part] + 1
-                within = np.repeat(first[part] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                owner = np.repeat(owner, counts)
-                at = within + offsets[owner] - offsets[a]
-                ids = [dict(bucket_ids(data[offsets[a] : offsets[b]], LENGTH, seed))[LENGTH][at] for seed in (1, 2)]
-                keys = [batch.column(k).take(pa.array(owner)) for k in ("k1", "k2")]
+            for data, row, offset, run in _each_run(batch):
+                counts = run["last"] - run["first"] + 1
+                within = np.repeat(run["first"] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                at = within + np.repeat(offset, counts)
+                ids = [dict(bucket_ids(data, LENGTH, seed))[LENGTH][at] for seed in (1, 2)]
+                keys = [batch.column(k).take(pa.array(np.repeat(row, counts))) for k in ("k1", "k2")]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(within.astype(np.int32)), *(pa.array(x.astype(np.int64)) for x in ids)], ["k1", "k2", "first", "s1", "s2"])
 
-    grouped = runs.groupBy("k1", "k2").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    one_each = texts.join(grouped.select("k1", "k2"), ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
-    return one_each.join(grouped, ["k1", "k2"]).select("k1", "k2", "text", "runs").mapInArrow(spell, "k1 long, k2 long, first int, s1 long, s2 long")
+    return _with_texts(runs, texts).mapInArrow(spell, "k1 long, k2 long, first int, s1 long, s2 long")
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
@@ -122,14 +169,15 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     runs = written(runs.join(shared, "bucket"), "repeat-runs")
 
-    example = F.min(F.struct("k1", "k2", "first", "last", "bucket")).alias("one")
+    example = F.min(F.struct("k1", "k2", "first", "last", "anchor", "bucket")).alias("one")
     wholes = written(runs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"), example), "repeat-wholes")
     again = runs.join(wholes.where("n > 1").select("w1", "w2"), ["w1", "w2"]).select("k1", "k2", "first", "last").distinct()
 
     # Strings at the edge of a repeat may also lie inside a run that repeats as a whole: one example of it will do.
     edges = wholes.where("n = 1").select("one.*")
     inside = wholes.where("n > 1").select("one.*").join(edges.select("bucket").distinct(), "bucket", "left_semi")
-    strings = written(_strings(edges.unionByName(inside), texts), "repeat-strings")
+    near = written(_reach(edges.unionByName(inside).drop("bucket"), texts), "repeat-edges")
+    strings = written(_strings(near, texts), "repeat-strings")
     twice = strings.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("s1", "s2")
     single = strings.join(twice, ["s1", "s2"]).select("k1", "k2", "first", F.col("first").alias("last"))
     return again.union(single)
