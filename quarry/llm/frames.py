@@ -16,9 +16,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     This fixes its rows and partitions for later passes and cuts the lineage,
     so a lost executor costs a re-read, not a recomputation.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_path(df.sparkSession, label)
+    # What the write has shuffled isn't read again, so it needn't stay on disk.
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -72,15 +72,14 @@ class Runs:
         self.first, self.last = starts[begins], starts[ends]
         self.bucket = by_size[ANCHOR][self.anchor]
         shape = (self.anchor - self.first).astype(np.uint64) * np.uint64(LENGTH) + (self.last - self.first).astype(np.uint64)
-        whole = [by_size[LENGTH], dict(bucket_ids(data, LENGTH, 2))[LENGTH]]
-        self.whole = [mix(mix(ids[self.first] * _STEP + ids[self.last]) + shape) for ids in whole]
+        self.whole = mix(mix(by_size[LENGTH][self.first] * _STEP + by_size[LENGTH][self.last]) + shape)
 
 
 def _runs(texts: DataFrame) -> DataFrame:
     """One row per run: its text's key, first and last start, its anchor's bucket, and its own identifier."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["k1", "k2", "first", "last", "anchor", "bucket", "w1", "w2"]
+        names = ["k1", "k2", "first", "last", "anchor", "bucket", "whole"]
         for batch in batches:
             data, offsets = text_buffers(batch.column("text"))
             for a, b in chunks(offsets):
@@ -89,10 +88,10 @@ def _runs(texts: DataFrame) -> DataFrame:
                 if len(runs.owner):
                     keys = [batch.column(k)[a:b].take(pa.array(runs.owner)) for k in ("k1", "k2")]
                     places = [pa.array((x - local[runs.owner]).astype(np.int32)) for x in (runs.first, runs.last, runs.anchor)]
-                    ids = [pa.array(x.astype(np.int64)) for x in (runs.bucket, *runs.whole)]
+                    ids = [pa.array(x.astype(np.int64)) for x in (runs.bucket, runs.whole)]
                     yield pa.RecordBatch.from_arrays([*keys, *places, *ids], names)
 
-    return texts.mapInArrow(find, "k1 long, k2 long, first int, last int, anchor int, bucket long, w1 long, w2 long")
+    return texts.mapInArrow(find, "k1 long, k2 long, first int, last int, anchor int, bucket long, whole long")
 
 
 def _with_texts(runs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,13 +168,13 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     runs = written(runs.join(shared, "bucket"), "repeat-runs")
 
-    example = F.min(F.struct("k1", "k2", "first", "last", "anchor", "bucket")).alias("one")
-    wholes = written(runs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"), example), "repeat-wholes")
-    again = runs.join(wholes.where("n > 1").select("w1", "w2"), ["w1", "w2"]).select("k1", "k2", "first", "last").distinct()
+    example = F.min(F.struct("k1", "k2", "first", "last", "anchor")).alias("one")
+    wholes = written(runs.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("n"), example), "repeat-wholes")
+    again = runs.join(wholes.where("n > 1").select("bucket", "whole"), ["bucket", "whole"]).select("k1", "k2", "first", "last").distinct()
 
     # Strings at the edge of a repeat may also lie inside a run that repeats as a whole: one example of it will do.
-    edges = wholes.where("n = 1").select("one.*")
-    inside = wholes.where("n > 1").select("one.*").join(edges.select("bucket").distinct(), "bucket", "left_semi")
+    edges = wholes.where("n = 1").select("bucket", "one.*")
+    inside = wholes.where("n > 1").select("bucket", "one.*").join(edges.select("bucket").distinct(), "bucket", "left_semi")
     near = written(_reach(edges.unionByName(inside).drop("bucket"), texts), "repeat-edges")
     strings = written(_strings(near, texts), "repeat-strings")
     twice = strings.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("s1", "s2")

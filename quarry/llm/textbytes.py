@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken together up to this size; a longer text is taken alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TABLE = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
