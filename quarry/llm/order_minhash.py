@@ -9,7 +9,8 @@ all distinct places.  Classes are the connected groups of near copies.
 
 A bucket of candidates is never compared pair by pair unless it is small: its
 members are compared with a pivot, and what does not join the pivot's class
-meets other pivots in further rounds, until a round links nothing new.
+meets other pivots in further rounds.  A link can only be missed between texts
+that share buckets with more than SMALL_BUCKET texts and match none of its pivots.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES = 12
 #: Buckets with up to this many texts are compared pair by pair.
 SMALL_BUCKET = 12
-#: Pivots of each larger bucket in a round.
-PIVOTS = 6
+#: Pivots of each larger bucket in a round, and the number of rounds.
+PIVOTS, ROUNDS = 2, 4
 
 #: Everything but white space makes words.
 WORD_BYTES = np.array([0 if b == 0x20 or 9 <= b <= 13 else b for b in range(256)], np.uint8)
@@ -198,19 +199,14 @@ def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     texts = written(keyed.where(spoken_text).join(wanted, "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "near-texts")
 
     links = tested = roots = None
-    turn = 0
-    while True:
+    for turn in range(ROUNDS):
         pairs = _candidates(buckets, roots, turn)
         pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
         found = written(_verify(pairs, texts), "near-links")
         tested = pairs if tested is None else tested.union(pairs)
-        if found.isEmpty():
-            if turn > 0:
-                break
-        else:
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = connect(links)
-        turn += 1
 
     ids = keyed.select("id", "key")
     if roots is not None:

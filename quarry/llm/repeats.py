@@ -195,7 +195,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     k1, k2 = text_key(body)
     texts = docs.select(k1.alias("k1"), k2.alias("k2"), body.alias("text")).where(F.octet_length("text") >= LENGTH)
-    starts = repeated_starts(texts).groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    starts = written(repeated_starts(texts).groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "repeat-starts")
     names = {c: free_name(docs, f"repeat_{c}") for c in ("k1", "k2", "starts")}
     marked = docs.withColumns({names["k1"]: k1, names["k2"]: k2}).join(starts.withColumnsRenamed(names), [names["k1"], names["k2"]], "left")
 
