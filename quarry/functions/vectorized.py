@@ -30,8 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.operators.aggregates import bounded_groups
-
 # Functions of this package are serialised with the task rather than
 # imported by name on the executors, so Python workers need not have the
 # package installed (or on their path) to run them.
@@ -86,19 +84,16 @@ def apply_per_group(
     keys: list[str],
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Run ``fn`` over each group of rows and union whatever rows it returns.
 
-    A whole group is handed to one Python worker; ``max_group_rows`` checks
-    that bound as the rows are grouped.
+    A whole group is handed to one Python worker, so reduce large groups
+    with built-in aggregates first.
     """
-    if max_group_rows is not None:
-        df = bounded_groups(df, keys, max_group_rows)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def _weighted_median(values: np.ndarray, counts: np.ndarray) -> float | None:
+def weighted_median(values: np.ndarray, counts: np.ndarray) -> float | None:
     total = int(counts.sum())
     if total == 0:
         return None
@@ -116,21 +111,19 @@ def exact_median(
     key_type: str,
     count_name: str = "rows",
     median_name: str = "median",
-    max_distinct_values: int = 50_000_000,
 ) -> DataFrame:
     """Exact median of ``value`` per ``key``, plus the row count.
 
     Rows are first reduced to a (key, value, count) histogram with a built-in
     aggregate, which Spark pre-aggregates before the shuffle; the per-key
     function then only sees distinct values, however many rows a key has.
-    NULL values count as rows but not toward the median.  A key with more
-    than ``max_distinct_values`` distinct values stops the job.
+    NULL values count as rows but not toward the median.
     """
-    hist = bounded_groups(df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")), [key], max_distinct_values)
+    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
 
     def median_of(pdf: pd.DataFrame) -> pd.DataFrame:
         present = pdf[pdf[value].notna()]
-        med = _weighted_median(present[value].to_numpy(dtype="float64"), present["_n"].to_numpy(dtype="int64"))
+        med = weighted_median(present[value].to_numpy(dtype="float64"), present["_n"].to_numpy(dtype="int64"))
         return pd.DataFrame({key: [pdf[key].iloc[0]], count_name: [int(pdf["_n"].sum())], median_name: [med]})
 
     schema = f"{key} {key_type}, {count_name} bigint, {median_name} double"

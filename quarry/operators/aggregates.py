@@ -81,28 +81,12 @@ def with_row_index(df: DataFrame, name: str = "row_index", checkpoint_input: boo
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
-    return tagged.join(F.broadcast(offsets), "_part").withColumn(name, position).drop("_part", "_id", "_offset")
-
-
-def bounded_groups(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    """``df`` unchanged, but the query fails if any group of ``keys`` has more than ``max_rows`` rows.
-
-    The count is a window over the same hash partitioning a following
-    per-group step needs, so it adds no shuffle; a group over the bound stops
-    the job with a clear error instead of exhausting one worker's memory.
-    """
-    size = F.col("_group_rows")
-    guard = F.when(size <= F.lit(max_rows), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit(f"a group of {keys} exceeds {max_rows} rows: "), size.cast("string")))
-    )
-    counted = df.withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.where(guard).drop("_group_rows")
+    return tagged.join(offsets, "_part").withColumn(name, position).drop("_part", "_id", "_offset")
 
 
 def sorted_records(fields: Sequence[str]) -> Column:
     """All of a group's rows as an ascending list of ``struct(fields)``.
 
-    Only for groups with a natural size bound, such as one person's history;
-    :func:`bounded_groups` checks such a bound.
+    Only for groups with a natural size bound, such as one person's history.
     """
     return F.sort_array(F.collect_list(F.struct(*[F.col(f) for f in fields])))

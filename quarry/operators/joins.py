@@ -43,7 +43,7 @@ def array_member_full_join(
     else:
         hit_arrays = matched.select(F.col(array_col).alias("_arr")).distinct()
         lonely_left = left.join(hit_arrays, left[array_col] == hit_arrays["_arr"], "left_anti")
-    used_keys = matched.select(F.col(right_key).alias("_used"))
+    used_keys = matched.select(F.col(right_key).alias("_used")).distinct()
     lonely_right = right.join(used_keys, right[right_key] == used_keys["_used"], "left_anti")
     return matched.unionByName(lonely_left, allowMissingColumns=True).unionByName(
         lonely_right, allowMissingColumns=True

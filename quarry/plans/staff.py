@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import days_over_365, title_words
-from quarry.operators.aggregates import bounded_groups, latest_per_key, sorted_records, top_k
+from quarry.operators.aggregates import latest_per_key, sorted_records, top_k
 from quarry.operators.joins import array_member_full_join, array_member_join, nested_pair_join
-from quarry.scratch import fresh_name
 
 CURRENT = dt.date(9999, 1, 1)
 COHORT = (dt.date(1999, 1, 1), dt.date(2000, 1, 1))
@@ -110,26 +109,25 @@ def cohort_dept_avg_salary(
     )
 
 
-# The cohort's department averages in SQL text over session views, with comma
-# joins and BETWEEN; Catalyst turns the comma joins into equi-joins.
-COHORT_DEPT_SQL_TEXT = """
-SELECT de.dept_no, avg(s.salary) AS avg_salary
-FROM {employees} e, {dept_emp} de, {salaries} s
-WHERE e.emp_no = de.emp_no AND e.emp_no = s.emp_no
-  AND e.hire_date BETWEEN DATE '{start}' AND DATE '{end}'
-GROUP BY de.dept_no
+# How many people each department has in each title today, and what they earn.
+TITLE_PAY = """
+WITH today AS (
+  SELECT emp_no, max(salary) AS pay FROM {salaries} WHERE to_date = DATE '9999-01-01' GROUP BY emp_no
+)
+SELECT dept_name, title, count(DISTINCT member.emp_no) AS people, max(pay) AS top_pay
+FROM {dept_emp} AS member
+JOIN {departments} USING (dept_no)
+JOIN {titles} AS held ON held.emp_no = member.emp_no AND held.to_date = member.to_date
+LEFT JOIN today ON today.emp_no = member.emp_no
+WHERE member.to_date = DATE '9999-01-01'
+GROUP BY dept_name, title
 """
 
 
-def cohort_dept_avg_sql(
-    employees: DataFrame, dept_emp: DataFrame, salaries: DataFrame, start: dt.date = COHORT[0], end: dt.date = COHORT[1]
-) -> DataFrame:
-    """:func:`cohort_dept_avg_salary` written as SQL text over temporary views."""
-    names = {}
-    for label, df in (("employees", employees), ("dept_emp", dept_emp), ("salaries", salaries)):
-        names[label] = fresh_name(label)
-        df.createOrReplaceTempView(names[label])
-    return employees.sparkSession.sql(COHORT_DEPT_SQL_TEXT.format(start=start.isoformat(), end=end.isoformat(), **names))
+def title_pay(salaries: DataFrame, dept_emp: DataFrame, departments: DataFrame, titles: DataFrame) -> DataFrame:
+    """People and highest current pay per department and title, asked in SQL text over several tables."""
+    tables = {"salaries": salaries, "dept_emp": dept_emp, "departments": departments, "titles": titles}
+    return salaries.sparkSession.sql(TITLE_PAY, **tables)
 
 
 def best_paying_dept(
@@ -146,25 +144,17 @@ def latest_salaries(salaries: DataFrame) -> DataFrame:
     return latest_per_key(salaries, ["emp_no"], "to_date")
 
 
-def current_manager_pairs(employees: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame) -> DataFrame:
-    """Each current membership paired with the current manager(s) of that department."""
-    people = employees.select("emp_no", "first_name", "last_name")
-    members = dept_emp.where(is_current()).select("emp_no", "dept_no").join(people, "emp_no")
-    bosses = (
-        dept_manager.where(is_current())
-        .select(F.col("emp_no").alias("manager_no"), "dept_no")
-        .join(
-            people.select(
-                F.col("emp_no").alias("manager_no"),
-                F.col("first_name").alias("manager_first_name"),
-                F.col("last_name").alias("manager_last_name"),
-            ),
-            "manager_no",
-        )
-    )
-    return members.join(bosses, "dept_no").select(
-        "emp_no", "first_name", "last_name", "dept_no", "manager_no", "manager_first_name", "manager_last_name"
-    )
+def members_with_senior_manager(employees: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame) -> DataFrame:
+    """Each current membership with the department's longest-serving current manager.
+
+    Managers who started on the same day are told apart by number.  One
+    manager per department keeps the result as long as the memberships.
+    """
+    first = F.min(F.struct("from_date", "emp_no"))["emp_no"].alias("manager_no")
+    senior = dept_manager.where(is_current()).groupBy("dept_no").agg(first)
+    names = employees.select(F.col("emp_no").alias("manager_no"), F.col("last_name").alias("manager_last_name"))
+    members = dept_emp.where(is_current()).select("emp_no", "dept_no")
+    return members.join(senior.join(names, "manager_no"), "dept_no").select("emp_no", "dept_no", "manager_no", "manager_last_name")
 
 
 def tenure_years(employees: DataFrame, as_of: dt.date = dt.date(2002, 8, 1)) -> DataFrame:
@@ -187,14 +177,11 @@ def age_today(employees: DataFrame) -> DataFrame:
     )
 
 
-def salary_history(salaries: DataFrame, max_records: int | None = 100_000) -> DataFrame:
+def salary_history(salaries: DataFrame) -> DataFrame:
     """Each employee's salary records as one list ordered by from_date, to_date, salary.
 
-    A list is one result row, so its size is bounded by one person's records;
-    ``max_records`` checks that bound on the same partitioning as the grouping.
+    One person's records bound the size of a list.
     """
-    if max_records is not None:
-        salaries = bounded_groups(salaries, ["emp_no"], max_records)
     return salaries.groupBy("emp_no").agg(
         F.count(F.lit(1)).alias("n"), sorted_records(["from_date", "to_date", "salary"]).alias("history")
     )
@@ -239,13 +226,13 @@ def dept_coverage(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
-def dept_title_grid(departments: DataFrame, titles: DataFrame, dept_emp: DataFrame, max_titles: int = 10_000) -> DataFrame:
+def dept_title_grid(departments: DataFrame, titles: DataFrame, dept_emp: DataFrame) -> DataFrame:
     """Head count for every (department, current title), zeros included.
 
-    The distinct current titles form one sorted list (a scalar subquery that
-    raises if there are more than ``max_titles``); exploding it on each
-    department row lays out the grid without a cross join, and the counts of
-    distinct employees are left-joined onto it.
+    The few departments form one list (a scalar subquery); exploding it on
+    each distinct title lays out the grid without a cross join, however many
+    titles there are, and the counts of distinct employees are left-joined
+    onto it.
     """
     current_titles = titles.where(is_current()).select("emp_no", "title")
     members = dept_emp.where(is_current()).select("emp_no", "dept_no")
@@ -254,12 +241,9 @@ def dept_title_grid(departments: DataFrame, titles: DataFrame, dept_emp: DataFra
         .groupBy("dept_no", "title")
         .agg(F.count_distinct("emp_no").alias("headcount"))
     )
-    names = F.sort_array(F.collect_set("title"))
-    checked = F.when(F.size(names) <= max_titles, names).otherwise(
-        F.raise_error(F.lit(f"more than {max_titles} distinct current titles"))
-    )
-    title_list = current_titles.agg(checked.alias("titles")).scalar()
-    grid = departments.select("dept_no", "dept_name", F.explode(title_list).alias("title"))
+    dept_list = departments.agg(F.collect_set(F.struct("dept_no", "dept_name")).alias("depts")).scalar()
+    every_title = current_titles.select("title").where(F.col("title").isNotNull()).distinct()
+    grid = every_title.withColumn("dept", F.explode(dept_list)).select("dept.*", "title")
     return grid.join(counts, ["dept_no", "title"], "left").select(
         "dept_no", "dept_name", "title", F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import nearest_bucket
-from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches
+from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches, weighted_median
 
 
 def per_mile(batch: tuple[pd.Series, pd.Series]) -> pd.Series:
@@ -73,38 +73,35 @@ SLOT_SUMMARY_SCHEMA = (
 
 
 def summarize_slot(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One summary row for a (zone, five-minute slot) group of shareable trips.
+    """One summary row for a (zone, five-minute slot) group, given its distinct fares with their counts.
 
     ``pairs`` is how many two-trip shares the group could form.
     """
-    fares = pdf["total_amount"].to_numpy(dtype="float64")
+    known = pdf[pdf["total_amount"].notna()]
+    trips = int(pdf["trips"].sum())
     return pd.DataFrame(
         {
             "pu_location_id": [pdf["pu_location_id"].iloc[0]],
             "slot": [pdf["slot"].iloc[0]],
-            "trips": [len(pdf)],
-            "pairs": [len(pdf) // 2],
-            "first_pickup": [pdf["tpep_pickup_datetime"].min()],
-            "last_pickup": [pdf["tpep_pickup_datetime"].max()],
-            "median_fare": [float(np.median(fares)) if len(fares) else None],
+            "trips": [trips],
+            "pairs": [trips // 2],
+            "first_pickup": [pdf["first_pickup"].min()],
+            "last_pickup": [pdf["last_pickup"].max()],
+            "median_fare": [weighted_median(known["total_amount"].to_numpy(dtype="float64"), known["trips"].to_numpy(dtype="int64"))],
         }
     )
 
 
-def slot_summaries(
-    trips: DataFrame,
-    fn=summarize_slot,
-    schema: str = SLOT_SUMMARY_SCHEMA,
-    max_passengers: int = 3,
-    max_group_rows: int = 1_000_000,
-) -> DataFrame:
-    """Run a caller's function over each (pickup zone, five-minute slot) group of shareable trips.
+def slot_summaries(trips: DataFrame, fn=summarize_slot, schema: str = SLOT_SUMMARY_SCHEMA) -> DataFrame:
+    """Run a caller's function over each (pickup zone, five-minute slot) group of trips.
 
-    A five-minute slot of one zone holds only the pickups of those minutes,
-    so groups stay small however large the table grows; ``max_group_rows``
-    checks that bound (a burst of bad timestamps would trip it).
+    Trips are first reduced to one row per distinct fare, with its count and
+    its first and last pickup, so the function's input stays small in the
+    busiest group.
     """
-    kept = trips.where(F.col("passenger_count") < max_passengers).select(
-        "pu_location_id", nearest_bucket("tpep_pickup_datetime").alias("slot"), "tpep_pickup_datetime", "total_amount"
+    slots = trips.groupBy("pu_location_id", nearest_bucket("tpep_pickup_datetime").alias("slot"), "total_amount").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.min("tpep_pickup_datetime").alias("first_pickup"),
+        F.max("tpep_pickup_datetime").alias("last_pickup"),
     )
-    return apply_per_group(kept, ["pu_location_id", "slot"], fn, schema, max_group_rows)
+    return apply_per_group(slots, ["pu_location_id", "slot"], fn, schema)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import prices, vehicles
+from quarry.sources.files import write_rejects
 from quarry.tables import read_table
 
 
@@ -43,8 +45,9 @@ SELECT CAST(sum(coalesce(horsepower, 0)) // count(*) AS BIGINT) AS mean_hp_floor
 
 
 def vehicles_conform(spark: SparkSession, base: str) -> DataFrame:
-    """Car records bound to the typed contract (conforming rows)."""
-    good, _ = vehicles.conform(_cars(spark, base))
+    """Car records bound to the typed contract; the others are written aside with a reason."""
+    good, rejects = vehicles.conform(_cars(spark, base))
+    write_rejects(rejects, "vehicles-rejects")
     return good
 
 
@@ -120,8 +123,9 @@ WHERE origin = 'USA' AND horsepower > 140 GROUP BY cylinders
 
 
 def prices_load(spark: SparkSession, base: str) -> DataFrame:
-    """Typed quotes from raw records (rows whose date parses)."""
-    good, _ = prices.load_quotes(_stocks(spark, base))
+    """Typed quotes from raw records; rows whose date doesn't parse are written aside with a reason."""
+    good, rejects = prices.load_quotes(_stocks(spark, base))
+    write_rejects(rejects.withColumn("reason", F.lit("date doesn't parse")), "prices-rejects")
     return good
 
 

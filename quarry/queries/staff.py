@@ -128,19 +128,28 @@ SELECT * FROM salaries s WHERE s.to_date = (SELECT max(to_date) FROM salaries x
 """
 
 
-def staff_current_manager(spark: SparkSession, base: str) -> DataFrame:
-    """Current memberships paired with their department's current manager."""
-    return staff.current_manager_pairs(*_tables(spark, base, "employees", "dept_emp", "dept_manager"))
+def staff_senior_manager(spark: SparkSession, base: str) -> DataFrame:
+    """Current memberships with their department's longest-serving current manager."""
+    return staff.members_with_senior_manager(*_tables(spark, base, "employees", "dept_emp", "dept_manager"))
+
+
+SENIOR_MANAGER_SQL = """
+WITH senior AS (
+  SELECT dept_no, emp_no AS manager_no FROM dept_manager WHERE to_date = DATE '9999-01-01'
+  QUALIFY row_number() OVER (PARTITION BY dept_no ORDER BY from_date, emp_no) = 1
+)
+SELECT m.emp_no, m.dept_no, s.manager_no, e.last_name AS manager_last_name
+FROM dept_emp m JOIN senior s ON s.dept_no = m.dept_no JOIN employees e ON e.emp_no = s.manager_no
+WHERE m.to_date = DATE '9999-01-01'
+"""
 
 
-CURRENT_MANAGER_SQL = """
-SELECT e.emp_no, e.first_name, e.last_name, de.dept_no, m.emp_no AS manager_no,
-       me.first_name AS manager_first_name, me.last_name AS manager_last_name
-FROM dept_emp de JOIN employees e ON de.emp_no = e.emp_no
-JOIN dept_manager m ON m.dept_no = de.dept_no AND m.to_date = DATE '9999-01-01'
-JOIN employees me ON me.emp_no = m.emp_no
-WHERE de.to_date = DATE '9999-01-01'
-"""
+def staff_title_pay(spark: SparkSession, base: str) -> DataFrame:
+    """People and highest current pay per department and title."""
+    return staff.title_pay(*_tables(spark, base, "salaries", "dept_emp", "departments", "titles"))
+
+
+TITLE_PAY_SQL = staff.TITLE_PAY.format(salaries="salaries", dept_emp="dept_emp", departments="departments", titles="titles")
 
 
 def staff_tenure_years(spark: SparkSession, base: str) -> DataFrame:

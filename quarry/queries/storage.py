@@ -17,7 +17,7 @@ from quarry.plans.trips import PICKUP_TS, is_long
 from quarry.scratch import fresh_name, fresh_path
 from quarry.sources import files, layout, lines, warehouse
 from quarry.streaming import trips as streams
-from quarry.tables import TAXI_TRIPS_SCHEMA, TAXI_ZONES_SCHEMA, read_table
+from quarry.tables import TAXI_TRIPS_SCHEMA, TAXI_ZONES_SCHEMA, read_table, table_path
 
 
 def _trips(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +159,7 @@ WHERE hire_date BETWEEN DATE '1999-01-01' AND DATE '2000-01-01'
 def trips_by_zone_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running pickup counts per zone, maintained as the trip files arrive as a stream."""
     out = fresh_path(spark, "zone-counts-stream")
-    source = streams.trip_stream(spark, base, TAXI_TRIPS_SCHEMA, file_glob="taxi_trips.parquet")
+    source = streams.table_stream(spark, table_path(base, "taxi_trips"), TAXI_TRIPS_SCHEMA)
     query = streams.start_pickup_counts(source, read_table(spark, base, "taxi_zones"), f"{out}/result", f"{out}/checkpoint")
     query.awaitTermination()
     return streams.read_pickup_counts(spark, f"{out}/result")
@@ -168,7 +168,7 @@ def trips_by_zone_stream(spark: SparkSession, base: str) -> DataFrame:
 def rideshare_groups_stream(spark: SparkSession, base: str) -> DataFrame:
     """Ride-share groups maintained from a trip stream, late arrivals included."""
     out = fresh_path(spark, "rideshare-stream")
-    source = streams.trip_stream(spark, base, TAXI_TRIPS_SCHEMA, file_glob="taxi_trips.parquet")
+    source = streams.table_stream(spark, table_path(base, "taxi_trips"), TAXI_TRIPS_SCHEMA)
     query = streams.start_shareable_partials(source, f"{out}/partials", f"{out}/checkpoint")
     query.awaitTermination()
     groups = streams.merge_shareable_partials(spark, f"{out}/partials", read_table(spark, base, "taxi_zones"))

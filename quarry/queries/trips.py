@@ -284,7 +284,7 @@ WHERE trip_distance > 0 AND trip_distance < 1000 AND tpep_dropoff_datetime >= tp
 
 
 def custom_group_function(spark: SparkSession, base: str) -> DataFrame:
-    """A caller's function run over each (pickup zone, five-minute slot) group of shareable trips."""
+    """A caller's function run over each (pickup zone, five-minute slot) group of trips."""
     return trip_functions.slot_summaries(_trips(spark, base))
 
 

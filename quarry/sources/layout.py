@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import null_safe_fingerprint
+from quarry.sources.files import KEEP_SPACES
 from quarry.operators.aggregates import with_row_index
 
 
@@ -83,7 +84,7 @@ def write_single_file(df: DataFrame, path: str, fmt: str = "csv", **options: str
     ``repartition(1)`` adds a shuffle boundary, so the selection before it
     still runs in parallel and only the final write is one task.
     """
-    df.repartition(1).write.mode("overwrite").format(fmt).options(**options).save(path)
+    df.repartition(1).write.mode("overwrite").format(fmt).options(**({**KEEP_SPACES, **options} if fmt == "csv" else options)).save(path)
 
 
 def write_record_budget(df: DataFrame, path: str, max_records: int, fmt: str = "parquet") -> None:

@@ -27,8 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.columns import bucket_label, nearest_bucket
 
 
-def trip_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """Trips arriving as Parquet files in ``folder``, a few files per micro-batch."""
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The files of one Parquet table as a stream, whether ``path`` is a folder or a single file."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
+        return trip_stream(spark, folder, schema, file_glob=name)
+    return trip_stream(spark, path, schema)
+
+
+def trip_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*", files_per_batch: int = 1000) -> DataFrame:
+    """Trips arriving as Parquet files in ``folder``, many files per micro-batch."""
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)
@@ -97,13 +106,10 @@ def _latest_compaction(spark: SparkSession, compacted_root: str | None) -> tuple
     if compacted_root is None:
         return None, -1
     try:
-        versions = spark.read.parquet(compacted_root)
+        through = spark.read.parquet(f"{compacted_root}-finished").agg(F.max("through")).first()[0]
     except AnalysisException:
         return None, -1
-    through = versions.agg(F.max("through")).first()[0]
-    if through is None:
-        return None, -1
-    return versions.where(F.col("through") == F.lit(through)).drop("through"), int(through)
+    return spark.read.parquet(f"{compacted_root}/through={through}"), int(through)
 
 
 def _pending(spark: SparkSession, partials_path: str, after: int, through: int | None = None) -> DataFrame:
@@ -127,6 +133,8 @@ def compact_shareable_partials(spark: SparkSession, partials_path: str, compacte
     pending = _pending(spark, partials_path, after, through_batch)
     parts = pending if previous is None else previous.unionByName(pending)
     _fold(parts).write.mode("overwrite").parquet(f"{compacted_root}/through={through_batch}")
+    # Only a version named here is read, so one that broke off half-way is ignored.
+    spark.createDataFrame([(through_batch,)], "through long").write.mode("append").parquet(f"{compacted_root}-finished")
     return through_batch
 
 

@@ -14,15 +14,14 @@ from quarry.plans import staff
 from quarry.tables import read_table
 
 
-def test_org_chart_self_join(spark):
-    # An invented org chart: one root, seven reports.
-    org = spark.createDataFrame(
-        [(1, "root", None), (2, "a", 1), (3, "b", 1), (4, "c", 2), (5, "d", 2), (6, "e", 3), (7, "f", 3), (8, "g", 7)],
-        "employeeId int, employeeName string, managerId int",
+def test_parts_joined_to_their_assembly(spark):
+    # Made up for the test: parts of a bicycle, each named with the assembly it belongs to.
+    parts = spark.createDataFrame(
+        [("bike", None), ("wheel", "bike"), ("spoke", "wheel"), ("rim", "wheel"), ("bell", "bike"), ("odd screw", "gone")],
+        "part string, belongs_to string",
     )
-    pairs = parent_join(org, "employeeId", "managerId", ["employeeId", "employeeName"])
-    assert pairs.count() == 7
-    assert {(r.employeeName, r.parent_employeeName) for r in pairs.collect()} >= {("g", "f"), ("a", "root")}
+    pairs = parent_join(parts, "part", "belongs_to", ["part"])
+    assert {(r.part, r.parent_part) for r in pairs.collect()} == {("wheel", "bike"), ("spoke", "wheel"), ("rim", "wheel"), ("bell", "bike")}
 
 
 def test_join_types_on_bands(spark):
@@ -133,10 +132,3 @@ def test_series_aggregate(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 4.0), (2, 2.0)], "k int, v double")
     got = {r.k: r.spread for r in df.groupBy("k").agg(spread("v").alias("spread")).collect()}
     assert got == {1: 3.0, 2: 0.0}
-
-
-def test_cohort_sql_text_equals_dataframe(spark, odd):
-    e, d, s = (read_table(spark, odd, t) for t in ("employees", "dept_emp", "salaries"))
-    a = sorted((r.dept_no, round(r.avg_salary, 6)) for r in staff.cohort_dept_avg_sql(e, d, s).collect())
-    b = sorted((r.dept_no, round(r.avg_salary, 6)) for r in staff.cohort_dept_avg_salary(e, d, s).collect())
-    assert a == b and a

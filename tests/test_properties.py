@@ -8,18 +8,18 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.functions.vectorized import _weighted_median
+from quarry.functions.vectorized import weighted_median
 from quarry.operators.joins import array_member_full_join
 from quarry.scratch import fresh_path
 from quarry.sources import layout
 
 
 @given(st.lists(st.tuples(st.floats(-1e6, 1e6, allow_nan=False), st.integers(1, 5)), min_size=1, max_size=40))
-def test_weighted_median_equals_expanded_median(pairs):
+def testweighted_median_equals_expanded_median(pairs):
     values = np.array([v for v, _ in pairs])
     counts = np.array([c for _, c in pairs], dtype="int64")
     expanded = np.repeat(values, counts)
-    assert math.isclose(_weighted_median(values, counts), float(np.median(expanded)), rel_tol=1e-12, abs_tol=1e-9)
+    assert math.isclose(weighted_median(values, counts), float(np.median(expanded)), rel_tol=1e-12, abs_tol=1e-9)
 
 
 arrays = st.one_of(st.none(), st.lists(st.integers(0, 6), max_size=4))

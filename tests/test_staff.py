@@ -21,7 +21,8 @@ CASES = [
     (q.staff_dept_avg_salary, q.COHORT_DEPT_AVG_SQL),
     (q.staff_best_paying_dept, q.BEST_PAYING_DEPT_SQL),
     (q.staff_latest_salary, q.LATEST_SALARY_SQL),
-    (q.staff_current_manager, q.CURRENT_MANAGER_SQL),
+    (q.staff_senior_manager, q.SENIOR_MANAGER_SQL),
+    (q.staff_title_pay, q.TITLE_PAY_SQL),
     (q.staff_tenure_years, q.TENURE_SQL),
     (q.staff_dept_array_join, q.DEPT_ARRAY_JOIN_SQL),
     (q.staff_dept_array_full_join, q.DEPT_ARRAY_FULL_JOIN_SQL),
@@ -116,12 +117,3 @@ def test_cohort_bounds(spark):
     assert staff.hired_between(employees).first().hired == 3
     assert staff.hired_between(employees, inclusive=False).first().hired == 1
     assert staff.hired_between(employees.where(F.lit(False))).first().hired == 0
-
-
-def test_salary_history_bound(spark):
-    rows = [(1, 10, dt.date(2000, 1, i + 1), dt.date(2000, 2, 1)) for i in range(5)] + [(2, 7, dt.date(2000, 1, 1), dt.date(2001, 1, 1))]
-    salaries = spark.createDataFrame(rows, "emp_no bigint, salary bigint, from_date date, to_date date")
-    got = {r.emp_no: r.n for r in staff.salary_history(salaries, max_records=5).collect()}
-    assert got == {1: 5, 2: 1}
-    with pytest.raises(Exception, match="exceeds 4 rows"):
-        staff.salary_history(salaries, max_records=4).collect()

@@ -212,3 +212,19 @@ def test_csv_reader_options(spark, tmp_path):
     assert sorted(tuple(r) for r in df.collect()) == [("AAAA", dt.date(2000, 1, 1), 10.5), ("BBBB", dt.date(2000, 2, 1), None)]
     inferred = files.read_csv(spark, str(path), sep=";")
     assert inferred.columns == ["symbol", "date", "price"]
+
+
+def test_streams_of_a_table_in_several_files(spark, small, tmp_path):
+    for name in ("taxi_trips", "taxi_zones"):
+        read_table(spark, small, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    base = str(tmp_path)
+    batch = {tuple(r) for r in trip_queries.trips_by_zone(spark, base).collect()}
+    assert {tuple(r) for r in q.trips_by_zone_stream(spark, base).collect()} == batch
+
+
+def test_delimited_copy_keeps_spaces(spark, tmp_path):
+    from quarry.sources.layout import write_single_file
+
+    rows = [("Comedy ",), (" a",), ("b",)]
+    write_single_file(spark.createDataFrame(rows, "genre string"), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in spark.read.schema("genre string").csv(str(tmp_path / "out")).collect()) == sorted(rows)

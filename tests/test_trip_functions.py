@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.vectorized import _weighted_median, iterator_udf
+from quarry.functions.vectorized import weighted_median, iterator_udf
 from quarry.plans import trip_functions as tf
 from quarry.plans import trips
 from quarry.tables import read_table
@@ -49,10 +49,10 @@ def test_zone_median_matches_sql(spark, odd, medium):
     "values,counts,expected",
     [([3.0], [1], 3.0), ([1.0, 2.0], [1, 1], 1.5), ([5.0, 1.0, 2.0], [1, 3, 1], 1.0), ([1.0, 9.0], [2, 2], 5.0), ([], [], None)],
 )
-def test_weighted_median(values, counts, expected):
+def testweighted_median(values, counts, expected):
     import numpy as np
 
-    assert _weighted_median(np.array(values), np.array(counts, dtype="int64")) == expected
+    assert weighted_median(np.array(values), np.array(counts, dtype="int64")) == expected
 
 
 def test_struct_udf_equals_columns(spark, odd):
@@ -67,7 +67,7 @@ def test_struct_udf_equals_columns(spark, odd):
 def test_slot_summaries_brute_force(spark, small):
     t = read_table(spark, small, "taxi_trips")
     got = {(r.pu_location_id, r.slot): (r.trips, r.pairs, r.median_fare) for r in tf.slot_summaries(t).collect()}
-    pdf = t.where("passenger_count < 3").select(
+    pdf = t.select(
         "pu_location_id", "tpep_pickup_datetime", "total_amount", (F.unix_timestamp("tpep_pickup_datetime")).alias("s")
     ).toPandas()
     pdf["slot"] = (pdf["s"] / 300.0 + 0.5).apply(lambda x: int(x // 1))
@@ -79,15 +79,12 @@ def test_slot_summaries_brute_force(spark, small):
         assert got[k][:2] == v[:2] and got[k][2] == pytest.approx(v[2])
 
 
-def test_group_bound_is_checked(spark):
-    from quarry.functions.vectorized import apply_per_group
-
-    df = spark.createDataFrame([(1, 1.0)] * 5 + [(2, 2.0)], "k int, v double")
-    ok = apply_per_group(df, ["k"], lambda pdf: pdf.head(1), "k int, v double", max_group_rows=5)
-    assert sorted(tuple(r) for r in ok.collect()) == [(1, 1.0), (2, 2.0)]
-    too_big = apply_per_group(df, ["k"], lambda pdf: pdf.head(1), "k int, v double", max_group_rows=4)
-    with pytest.raises(Exception, match="exceeds 4 rows"):
-        too_big.collect()
+def test_one_very_large_group(spark):
+    # Made up for the test: all trips start in one zone within one slot.
+    start = F.expr("timestamp_ntz'2018-01-05 08:00:10'")
+    trips = spark.range(300_000).select(F.lit(1).alias("pu_location_id"), start.alias("tpep_pickup_datetime"), (F.col("id") % 5).cast("double").alias("total_amount"))
+    (row,) = tf.slot_summaries(trips).collect()
+    assert (row.trips, row.pairs, row.median_fare) == (300_000, 150_000, 2.0)
 
 
 def test_series_and_setup_forms(spark):
