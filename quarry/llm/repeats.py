@@ -96,7 +96,7 @@ def _runs(texts: DataFrame) -> DataFrame:
 
 def _with_texts(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """One row for each text that has some of ``runs``: its key, its text, and these runs."""
-    grouped = runs.groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    grouped = runs.groupBy("k1", "k2").agg(F.collect_list(F.struct(*[c for c in runs.columns if c not in ("k1", "k2")])).alias("runs"))
     one_each = texts.join(grouped.select("k1", "k2"), ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
     return one_each.join(grouped, ["k1", "k2"]).select("k1", "k2", "text", "runs")
 
@@ -106,7 +106,8 @@ def _each_run(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
     data, offsets = text_buffers(batch.column("text"))
     lists = batch.column("runs")
     ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    places = {c: lists.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last", "anchor")}
+    runs = lists.flatten()
+    places = {f.name: runs.field(f.name).to_numpy().astype(np.int64) for f in runs.type}
     for a, b in chunks(offsets):
         row = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1]))
         yield data[offsets[a] : offsets[b]], row, offsets[row] - offsets[a], {c: v[ends[a] : ends[b]] for c, v in places.items()}
@@ -147,7 +148,7 @@ def _reach(runs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _strings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every single string of the given runs, with its identifier."""
+    """Every single string of the given runs: the number of its run, its start, and its identifier."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,10 +157,10 @@ def _strings(runs: DataFrame, texts: DataFrame) -> DataFrame:
                 within = np.repeat(run["first"] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 at = within + np.repeat(offset, counts)
                 ids = [dict(bucket_ids(data, LENGTH, seed))[LENGTH][at] for seed in (1, 2)]
-                keys = [batch.column(k).take(pa.array(np.repeat(row, counts))) for k in ("k1", "k2")]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(within.astype(np.int32)), *(pa.array(x.astype(np.int64)) for x in ids)], ["k1", "k2", "first", "s1", "s2"])
+                names = [pa.array(np.repeat(run["run"], counts)), pa.array(within.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*names, *(pa.array(x.astype(np.int64)) for x in ids)], ["run", "first", "s1", "s2"])
 
-    return _with_texts(runs, texts).mapInArrow(spell, "k1 long, k2 long, first int, s1 long, s2 long")
+    return _with_texts(runs, texts).mapInArrow(spell, "run long, first int, s1 long, s2 long")
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
@@ -175,10 +176,13 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     # Strings at the edge of a repeat may also lie inside a run that repeats as a whole: one example of it will do.
     edges = wholes.where("n = 1").select("bucket", "one.*")
     inside = wholes.where("n > 1").select("bucket", "one.*").join(edges.select("bucket").distinct(), "bucket", "left_semi")
-    near = written(_reach(edges.unionByName(inside).drop("bucket"), texts), "repeat-edges")
+    near = _reach(edges.unionByName(inside).drop("bucket"), texts).withColumn("run", F.monotonically_increasing_id())
+    near = written(near, "repeat-edges")
     strings = written(_strings(near, texts), "repeat-strings")
-    twice = strings.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("s1", "s2")
-    single = strings.join(twice, ["s1", "s2"]).select("k1", "k2", "first", F.col("first").alias("last"))
+    twice = strings.groupBy("s1", "s2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("s1").distinct()
+    found = strings.select("run", "first", "s1").join(twice, "s1").groupBy("run").agg(F.collect_list("first").alias("starts"))
+    found = written(found, "repeat-found").join(near.select("run", "k1", "k2"), "run").select("k1", "k2", F.explode("starts").alias("first"))
+    single = found.withColumn("last", F.col("first"))
     return again.union(single)
 
 
