@@ -7,10 +7,15 @@ well as to changed text.  Texts that share a sketch are candidates; two of them
 are near copies if a banded alignment of their shingles matches at least 0.8 of
 all distinct places.  Classes are the connected groups of near copies.
 
-A bucket of candidates is never compared pair by pair unless it is small: its
-members are compared with a pivot, and what does not join the pivot's class
-meets other pivots in further rounds.  A link can only be missed between texts
-that share buckets with more than SMALL_BUCKET texts and match none of its pivots.
+Only small buckets of candidates are compared pair by pair.  In a larger one
+every text is compared with a few central texts, the pivots.  The first pivot
+has the most common sketches; the text most similar to it has the fewest edits
+of its own and is the next one, so pivots move to the middle of a group, where
+most links meet.  Further pivots follow for texts that are still in different
+classes, until a turn finds no new link.  The work so grows with the size of a
+group, not with its square.  A link can only be missed between two texts of
+a large bucket that match none of its pivots, such as two far edits that have
+a change in common.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import free_name, written
@@ -31,8 +36,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES = 12
 #: Buckets with up to this many texts are compared pair by pair.
 SMALL_BUCKET = 12
-#: Pivots of each larger bucket in a round, and the number of rounds.
-PIVOTS, ROUNDS = 2, 4
+#: Pivots of each larger bucket in a turn.
+PIVOTS = 3
 
 #: Everything but white space makes words.
 WORD_BYTES = np.array([0 if b == 0x20 or 9 <= b <= 13 else b for b in range(256)], np.uint8)
@@ -88,7 +93,7 @@ def _sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def _sketch_texts(texts: DataFrame) -> DataFrame:
-    """``key`` and ``bucket`` for every sketch of every text."""
+    """``key`` and ``bucket`` for every sketch of every text, and the text's number of shingles as ``size``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,16 +103,18 @@ def _sketch_texts(texts: DataFrame) -> DataFrame:
                 some = np.flatnonzero(np.diff(begin))
                 if len(some):
                     keys = batch.column("key")[a:b].take(pa.array(np.repeat(some, SKETCHES)))
-                    yield pa.RecordBatch.from_arrays([keys, pa.array(_sketches(shingles, begin).ravel())], ["key", "bucket"])
+                    sizes = np.repeat(np.diff(begin)[some], SKETCHES).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([keys, pa.array(_sketches(shingles, begin).ravel()), pa.array(sizes)], ["key", "bucket", "size"])
 
-    return texts.select("key", "text").mapInArrow(sketch, "key string, bucket long").distinct()
+    return texts.select("key", "text").mapInArrow(sketch, "key binary, bucket long, size int").distinct()
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Matched share of the labelled shingles of two texts, aligned in order within a band.
 
     The band is as wide as an alignment that reaches :data:`SIMILARITY` can
-    drift, so it loses no such alignment; less similar texts may get a lower value.
+    drift, so it loses no such alignment.  For less similar texts the value is
+    rough, but below :data:`SIMILARITY`.
     """
     least = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
     if min(len(a), len(b)) < least:
@@ -117,9 +124,9 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     here = np.flatnonzero(b[at] == a)
     there = at[here]
     there = there[np.abs(here - there) <= len(a) + len(b) - 2 * least + 1]
-    if len(there) < least - 1e-9:
-        return 0.0
     matched = len(there)
+    if matched < least - 1e-9:
+        return matched / (len(a) + len(b) - matched)
     if (there[1:] < there[:-1]).any():
         tails: list[int] = []
         for j in there.tolist():
@@ -129,21 +136,22 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return matched / (len(a) + len(b) - matched)
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are near copies."""
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``alike``, the similarity of their texts."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [text_buffers(batch.column(c)) for c in ("text_a", "text_b")]
-            near = []
+            alike = []
             for first, last in chunks(sides[0][1] + sides[1][1]):
                 parts = [_labelled_shingles(d[o[first] : o[last]], o[first : last + 1] - o[first]) for d, o in sides]
                 (x, i), (y, j) = parts
-                near += [similarity(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]]) >= SIMILARITY for k in range(last - first)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+                alike += [similarity(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]]) for k in range(last - first)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.float64())], ["a", "b", "alike"])
 
     side = lambda c: texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return written(joined.mapInArrow(compare, "a binary, b binary, alike double"), "near-compared")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -162,23 +170,82 @@ def connect(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _candidates(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare next: texts of a bucket that are not yet in one class."""
-    if roots is not None:
-        buckets = buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    else:
-        buckets = buckets.withColumn("root", F.col("key"))
-    pivots = [F.min(F.struct(F.xxhash64(F.lit(PIVOTS * turn + i), "key").alias("h"), "key", "root")) for i in range(PIVOTS if turn else 1)]
-    heads = buckets.groupBy("bucket").agg(F.array(*pivots).alias("pivots"), F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    heads = heads.where("low <> high").select("bucket", "pivots", "n")
-    open_buckets = buckets.join(heads, "bucket")
-    apart = F.filter("pivots", lambda p: p["root"] != F.col("root"))
-    pairs = open_buckets.select(F.col("key").alias("x"), F.explode(apart).alias("pivot")).select("x", F.col("pivot.key").alias("y"))
-    if turn == 1:
-        small = open_buckets.where(F.col("n") <= SMALL_BUCKET)
-        other = small.select("bucket", F.col("key").alias("y"), F.col("root").alias("other_root"))
-        pairs = pairs.union(small.join(other, "bucket").where("root <> other_root").select(F.col("key").alias("x"), "y"))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _may_match(size: Column, other: Column) -> Column:
+    """Whether texts of these numbers of shingles can reach :data:`SIMILARITY`."""
+    return F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-6
+
+
+def _with_center(homes: DataFrame, members: DataFrame, *rank: str) -> DataFrame:
+    """Pairs of each member and its home's pivot, the one of ``homes`` that is highest by ``rank``."""
+    pivots = homes.groupBy("home").agg(F.max(F.struct(*rank, F.xxhash64("key"), "key", "size")).alias("pivot"))
+    pairs = members.join(pivots, "home").where((F.col("key") != F.col("pivot.key")) & _may_match(F.col("size"), F.col("pivot.size")))
+    return pairs.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
+
+
+def _untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
+    return pairs.join(tested.select("a", "b").union(tested.select("b", "a")), ["a", "b"], "left_anti")
+
+
+def _within_small(buckets: DataFrame) -> DataFrame:
+    """Pairs of texts of one small bucket that are not in one class."""
+    small = buckets.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select("bucket", F.col("key").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    pairs = small.join(other, "bucket").where((F.col("key") < F.col("other")) & (F.col("root") != F.col("other_root")))
+    return pairs.where(_may_match(F.col("size"), F.col("other_size"))).select(F.col("key").alias("a"), F.col("other").alias("b"))
+
+
+def _pivots(buckets: DataFrame, scores: DataFrame, turn: int) -> DataFrame:
+    """The best scored texts of each large bucket that still has several classes."""
+    scored = buckets.where(F.col("n") > SMALL_BUCKET).join(scores, "key", "left")
+    part = F.pmod(F.xxhash64(F.lit(turn), "key"), F.lit(PIVOTS))
+    # The best of each of a few random parts, so that no bucket has to be sorted.
+    best = [F.max(F.when(F.col("score").isNotNull() & (part == i), F.struct("score", "common", "key", "size", "root"))) for i in range(PIVOTS)]
+    heads = scored.groupBy("bucket").agg(F.array(*best).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return heads.where("low <> high").select("bucket", F.explode("pivots").alias("pivot")).where("pivot is not null")
+
+
+def _with_pivots(buckets: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs of texts and pivots of their buckets that are not in one class."""
+    pairs = buckets.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & _may_match(F.col("size"), F.col("pivot.size")))
+    return pairs.select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b"))
+
+
+def _find_links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """``key`` and ``root`` of every text that has a near copy; None without any.
+
+    ``buckets`` has ``key``, ``size`` and ``bucket`` for each shared sketch,
+    and ``n``, how many texts share it.
+    """
+    home = F.max(F.struct("n", "bucket"))
+    ranks = buckets.groupBy("key", "size").agg(F.sum("n").alias("common"), home["bucket"].alias("home"), home["n"].alias("n"))
+    ranks = written(ranks, "near-ranks")
+    first = _compare(written(_with_center(ranks, ranks, "common"), "near-pairs"), texts)
+    large = ranks.where(F.col("n") > SMALL_BUCKET)
+    closest = large.join(first.select(F.col("a").alias("key"), "alike"), "key")
+    second = _compare(written(_untested(_with_center(closest, large, "alike", "common"), first), "near-pairs"), texts)
+    tested = first.union(second)
+
+    # A pivot is as good as a copy of itself.
+    marks = [t.select("a", "alike").union(t.select("b").distinct().select("b", F.lit(1.0))) for t in (first, second)]
+    scores = marks[0].union(marks[1]).groupBy(F.col("a").alias("key")).agg(F.sum("alike").alias("score"))
+    scores = written(large.select("key", "common").join(scores, "key"), "near-scores")
+
+    turn, found, roots = 0, tested, None
+    while True:
+        if not found.where(F.col("alike") >= SIMILARITY).isEmpty():
+            roots = connect(tested.where(F.col("alike") >= SIMILARITY))
+        elif turn:
+            return roots
+        rooted = buckets.withColumn("root", F.col("key")) if roots is None else (
+            buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+        )
+        pivots = written(_pivots(rooted, scores, turn), "near-pivots")
+        pairs = _with_pivots(rooted, pivots)
+        if turn == 0:
+            pairs = pairs.union(_within_small(rooted))
+        found = _compare(written(_untested(pairs.distinct(), tested), "near-pairs"), texts)
+        tested, turn = tested.union(found), turn + 1
+        scores = scores.join(pivots.select("pivot.key").distinct(), "key", "left_anti")
 
 
 def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,23 +257,15 @@ def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     docs = docs.drop("class_id")
     spoken = F.col(text).rlike(r"[^\x20\x09-\x0D]")
     # Every row without words gets a key of its own from its id.
-    key = F.when(spoken, F.md5(text)).otherwise(F.concat(F.lit("-"), F.coalesce(F.col(id).cast("string"), F.lit(""))))
+    own = F.concat(F.lit("-"), F.coalesce(F.col(id).cast("string"), F.lit("")))
+    key = F.when(spoken, F.unhex(F.md5(text))).otherwise(F.encode(own, "UTF-8"))
     keyed = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), key.alias("key"))
     sketched = written(_sketch_texts(keyed.where(spoken_text := F.col("text").rlike(r"[^\x20\x09-\x0D]"))), "near-sketches")
-    shared = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = written(sketched.join(shared, "bucket"), "near-buckets")
     wanted = buckets.select("key").distinct()
     texts = written(keyed.where(spoken_text).join(wanted, "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "near-texts")
-
-    links = tested = roots = None
-    for turn in range(ROUNDS):
-        pairs = _candidates(buckets, roots, turn)
-        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        found = written(_verify(pairs, texts), "near-links")
-        tested = pairs if tested is None else tested.union(pairs)
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = connect(links)
+    roots = _find_links(buckets, texts)
 
     ids = keyed.select("id", "key")
     if roots is not None:

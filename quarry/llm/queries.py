@@ -84,7 +84,7 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The class of near copies of each document."""
-    return find_near_copies(read_table(spark, base, "documents").select("doc_id", "text"))
+    return find_near_copies(read_table(spark, base, "documents").select("doc_id", "text")).select("doc_id", "class_id")
 
 
 def even_shards(spark: SparkSession, base: str) -> DataFrame:

@@ -180,6 +180,28 @@ def test_near_copies(docs, rows, empty):
     assert order_minhash.find_near_copies(empty).isEmpty()
 
 
+def test_near_copies_in_a_large_group(spark):
+    """More edits of one text than are compared pair by pair, made up for the test."""
+    rng = random.Random(5)
+    base, texts = sentence(rng, 150).split(), []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), i % 6):
+            words[at] = f"edit{rng.randrange(1000)}"
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and classes[i] != classes[j]:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    got = order_minhash.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == dict(enumerate(classes))
+    assert 1 < len(set(classes)) < len(texts) - order_minhash.SMALL_BUCKET
+
+
 def test_shards_are_minimax(docs, rows, empty):
     sharded = sharding.number_slots(sharding.assign_shards(docs, 4)).collect()
     sizes, shard_of = Counter(), {}
