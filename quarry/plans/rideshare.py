@@ -86,9 +86,19 @@ def group_impact(trips: DataFrame, zones: DataFrame, model: OfferModel = OfferMo
     return with_impact(shareable_groups(trips, zones), mean_fare(trips), model)
 
 
+def _zone_counts(trips: DataFrame, zones: DataFrame, zone_col: str) -> DataFrame:
+    """Trips per known pickup zone."""
+    counts = trips.groupBy(F.col(zone_col).alias("pu_location_id")).agg(F.count(F.lit(1)).alias("total_trips"))
+    return counts.join(zones.select(F.col("location_id").alias("pu_location_id")), "pu_location_id")
+
+
 def total_impact(trips: DataFrame, zones: DataFrame, model: OfferModel = OfferModel()) -> DataFrame:
-    """Sum of all group impacts; NULL when there are no groups."""
-    return group_impact(trips, zones, model).agg(F.sum("total_impact").alias("total"))
+    """Sum of all group impacts; NULL when there are no groups.
+
+    Impact is linear in the number of trips, so zones are enough as groups.
+    """
+    counts = _zone_counts(trips.where(F.col("passenger_count") < 3), zones, "pu_location_id")
+    return with_impact(counts, mean_fare(trips), model).agg(F.sum("total_impact").alias("total"))
 
 
 def scaled_total_impact(
@@ -96,14 +106,12 @@ def scaled_total_impact(
     zones: DataFrame,
     ratio: tuple[int, int] = SHAREABLE_RATIO,
     model: OfferModel = OfferModel(),
-    slot_seconds: int = 300,
 ) -> DataFrame:
     """Yearly estimate over historical trips: every trip counts, scaled by ``ratio``.
 
-    ``ratio`` is (shareable, all) trips of a sample; each group's count is
+    ``ratio`` is (shareable, all) trips of a sample; each zone's count is
     multiplied by the first and divided by the second.
     """
-    groups = _slot_groups(history, zones, "pickup_datetime", "pickup_taxizone_id", slot_seconds)
-    scaled = groups.withColumn("scaled_trips", F.col("total_trips") * F.lit(float(ratio[0])) / F.lit(float(ratio[1])))
+    scaled = _zone_counts(history, zones, "pickup_taxizone_id").withColumn("scaled_trips", F.col("total_trips") * F.lit(float(ratio[0])) / F.lit(float(ratio[1])))
     impact = with_impact(scaled, mean_fare(history), model, trips_col="scaled_trips")
     return impact.agg(F.sum("total_impact").alias("total"))
