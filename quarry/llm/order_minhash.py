@@ -7,15 +7,11 @@ well as to changed text.  Texts that share a sketch are candidates; two of them
 are near copies if a banded alignment of their shingles matches at least 0.8 of
 all distinct places.  Classes are the connected groups of near copies.
 
-Only small buckets of candidates are compared pair by pair.  In a larger one
-every text is compared with a few central texts, the pivots.  The first pivot
-has the most common sketches; the text most similar to it has the fewest edits
-of its own and is the next one, so pivots move to the middle of a group, where
-most links meet.  Further pivots follow for texts that are still in different
-classes, until a turn finds no new link.  The work so grows with the size of a
-group, not with its square.  A link can only be missed between two texts of
-a large bucket that match none of its pivots, such as two far edits that have
-a change in common.
+Only small buckets of candidates are compared pair by pair.  In every larger
+one the texts are first compared with a few of its own, the pivots, which joins
+up most of a group with work that grows with its size, not with its square.
+A link can only be missed between two texts that meet in large buckets alone
+and match none of their pivots.
 """
 
 from __future__ import annotations
@@ -36,8 +32,14 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES = 12
 #: Buckets with up to this many texts are compared pair by pair.
 SMALL_BUCKET = 12
-#: Pivots of each larger bucket in a turn.
-PIVOTS = 3
+#: Pivots of each larger bucket.
+PIVOTS = 2
+#: A text is compared with a pivot if they share this many sketches; near copies share about 8.
+PIVOT_SKETCHES = 3
+#: Counters for how common shingles are; a shingle's hash chooses its counter.
+COUNTERS = 1 << 20
+#: Up to this many links are joined up in one task.
+FEW_LINKS = 1_000_000
 
 #: Everything but white space makes words.
 WORD_BYTES = np.array([0 if b == 0x20 or 9 <= b <= 13 else b for b in range(256)], np.uint8)
@@ -154,8 +156,27 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return written(joined.mapInArrow(compare, "a binary, b binary, alike double"), "near-compared")
 
 
-def connect(links: DataFrame) -> DataFrame:
+def _connect_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`connect` for links that fit into one task."""
+    above: dict[bytes, bytes] = {}
+
+    def root(key: bytes) -> bytes:
+        while (up := above.setdefault(key, key)) != key:
+            above[key] = key = above[up]
+        return key
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            above[high] = low
+    roots = [root(key) for key in list(above)]
+    yield pa.RecordBatch.from_arrays([pa.array(list(above), pa.binary()), pa.array(roots, pa.binary())], ["key", "root"])
+
+
+def connect(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
     """``key`` and ``root``, the least key of its connected group, for every end of a link (a, b)."""
+    if links.count() <= few:
+        return written(links.select("a", "b").coalesce(1).mapInArrow(_connect_few, "key binary, root binary"), "near-roots")
     both = links.select("a", "b").union(links.select("b", "a")).distinct()
     edges = written(both, "near-edges")
     roots = written(edges.groupBy(F.col("a").alias("key")).agg(F.least(F.col("key"), F.min("b")).alias("root")), "near-roots")
@@ -175,39 +196,30 @@ def _may_match(size: Column, other: Column) -> Column:
     return F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-6
 
 
-def _with_center(homes: DataFrame, members: DataFrame, *rank: str) -> DataFrame:
-    """Pairs of each member and its home's pivot, the one of ``homes`` that is highest by ``rank``."""
-    pivots = homes.groupBy("home").agg(F.max(F.struct(*rank, F.xxhash64("key"), "key", "size")).alias("pivot"))
-    pairs = members.join(pivots, "home").where((F.col("key") != F.col("pivot.key")) & _may_match(F.col("size"), F.col("pivot.size")))
-    return pairs.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
-
-
-def _untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-    return pairs.join(tested.select("a", "b").union(tested.select("b", "a")), ["a", "b"], "left_anti")
-
-
 def _within_small(buckets: DataFrame) -> DataFrame:
-    """Pairs of texts of one small bucket that are not in one class."""
+    """Pairs of texts of one small bucket."""
     small = buckets.where(F.col("n") <= SMALL_BUCKET)
-    other = small.select("bucket", F.col("key").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    pairs = small.join(other, "bucket").where((F.col("key") < F.col("other")) & (F.col("root") != F.col("other_root")))
+    other = small.select("bucket", F.col("key").alias("other"), F.col("size").alias("other_size"))
+    pairs = small.join(other, "bucket").where(F.col("key") < F.col("other"))
     return pairs.where(_may_match(F.col("size"), F.col("other_size"))).select(F.col("key").alias("a"), F.col("other").alias("b"))
 
 
-def _pivots(buckets: DataFrame, scores: DataFrame, turn: int) -> DataFrame:
-    """The best scored texts of each large bucket that still has several classes."""
-    scored = buckets.where(F.col("n") > SMALL_BUCKET).join(scores, "key", "left")
-    part = F.pmod(F.xxhash64(F.lit(turn), "key"), F.lit(PIVOTS))
-    # The best of each of a few random parts, so that no bucket has to be sorted.
-    best = [F.max(F.when(F.col("score").isNotNull() & (part == i), F.struct("score", "common", "key", "size", "root"))) for i in range(PIVOTS)]
-    heads = scored.groupBy("bucket").agg(F.array(*best).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return heads.where("low <> high").select("bucket", F.explode("pivots").alias("pivot")).where("pivot is not null")
-
+def _with_pivots(buckets: DataFrame) -> DataFrame:
+    """Pairs of texts and pivots of their large buckets.
 
-def _with_pivots(buckets: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs of texts and pivots of their buckets that are not in one class."""
-    pairs = buckets.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & _may_match(F.col("size"), F.col("pivot.size")))
-    return pairs.select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b"))
+    Every text of a bucket can be its pivot.  Those with the most common
+    sketches have the fewest edits of their own, so most links meet in them.
+    """
+    common = buckets.groupBy("key").agg(F.sum("n").alias("common"))
+    large = buckets.where(F.col("n") > SMALL_BUCKET)
+    part = F.pmod(F.xxhash64("key"), F.lit(PIVOTS))
+    # The best of each of a few random parts, so that no bucket has to be sorted.
+    best = [F.max(F.when(part == i, F.struct("common", "key", "size"))) for i in range(PIVOTS)]
+    pivots = large.join(common, "key").groupBy("bucket").agg(F.array(*best).alias("pivots"))
+    pivots = pivots.select("bucket", F.explode("pivots").alias("pivot")).where("pivot is not null")
+    pairs = large.join(pivots, "bucket").where((F.col("key") != F.col("pivot.key")) & _may_match(F.col("size"), F.col("pivot.size")))
+    met = pairs.groupBy("key", F.col("pivot.key").alias("other")).agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= PIVOT_SKETCHES)
+    return met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
 
 
 def _find_links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
@@ -216,36 +228,9 @@ def _find_links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
     ``buckets`` has ``key``, ``size`` and ``bucket`` for each shared sketch,
     and ``n``, how many texts share it.
     """
-    home = F.max(F.struct("n", "bucket"))
-    ranks = buckets.groupBy("key", "size").agg(F.sum("n").alias("common"), home["bucket"].alias("home"), home["n"].alias("n"))
-    ranks = written(ranks, "near-ranks")
-    first = _compare(written(_with_center(ranks, ranks, "common"), "near-pairs"), texts)
-    large = ranks.where(F.col("n") > SMALL_BUCKET)
-    closest = large.join(first.select(F.col("a").alias("key"), "alike"), "key")
-    second = _compare(written(_untested(_with_center(closest, large, "alike", "common"), first), "near-pairs"), texts)
-    tested = first.union(second)
-
-    # A pivot is as good as a copy of itself.
-    marks = [t.select("a", "alike").union(t.select("b").distinct().select("b", F.lit(1.0))) for t in (first, second)]
-    scores = marks[0].union(marks[1]).groupBy(F.col("a").alias("key")).agg(F.sum("alike").alias("score"))
-    scores = written(large.select("key", "common").join(scores, "key"), "near-scores")
-
-    turn, found, roots = 0, tested, None
-    while True:
-        if not found.where(F.col("alike") >= SIMILARITY).isEmpty():
-            roots = connect(tested.where(F.col("alike") >= SIMILARITY))
-        elif turn:
-            return roots
-        rooted = buckets.withColumn("root", F.col("key")) if roots is None else (
-            buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        )
-        pivots = written(_pivots(rooted, scores, turn), "near-pivots")
-        pairs = _with_pivots(rooted, pivots)
-        if turn == 0:
-            pairs = pairs.union(_within_small(rooted))
-        found = _compare(written(_untested(pairs.distinct(), tested), "near-pairs"), texts)
-        tested, turn = tested.union(found), turn + 1
-        scores = scores.join(pivots.select("pivot.key").distinct(), "key", "left_anti")
+    pairs = written(_within_small(buckets).union(_with_pivots(buckets)).distinct(), "near-pairs")
+    links = _compare(pairs, texts).where(F.col("alike") >= SIMILARITY)
+    return None if links.isEmpty() else connect(links)
 
 
 def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

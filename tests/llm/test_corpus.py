@@ -202,6 +202,20 @@ def test_near_copies_in_a_large_group(spark):
     assert 1 < len(set(classes)) < len(texts) - order_minhash.SMALL_BUCKET
 
 
+def test_near_copies_beside_a_common_passage(spark):
+    """Copies of an article that holds a passage of many other texts, all made up for the test."""
+    rng = random.Random(6)
+    passage = sentence(rng, 260)
+    article = sentence(rng, 340).split()
+    copies = [" ".join([*article[:i], f"edit{i}", *article[i + 1 :], passage]) for i in range(0, 336, 24)]
+    others = [f"{passage} {sentence(rng, 12)}" for _ in range(100)]
+    assert len(copies) > order_minhash.SMALL_BUCKET
+    got = order_minhash.find_near_copies(spark.createDataFrame(list(enumerate(copies + others)), "doc_id long, text string"))
+    classes = {r["doc_id"]: r["class_id"] for r in got.collect()}
+    assert {classes[i] for i in range(len(copies))} == {0}
+    assert all(classes[i] >= len(copies) for i in range(len(copies), len(classes)))
+
+
 def test_shards_are_minimax(docs, rows, empty):
     sharded = sharding.number_slots(sharding.assign_shards(docs, 4)).collect()
     sizes, shard_of = Counter(), {}
