@@ -10,8 +10,9 @@ all distinct places.  Classes are the connected groups of near copies.
 Only small buckets of candidates are compared pair by pair.  In every larger
 one the texts are first compared with a few of its own, the pivots, which joins
 up most of a group with work that grows with its size, not with its square.
-A link can only be missed between two texts that meet in large buckets alone
-and match none of their pivots.
+Texts of large buckets that are still in different classes are then paired by
+their rarest shingles.  Near copies differ in so few shingles that they must
+share one of these, so no link between such texts is lost.
 """
 
 from __future__ import annotations
@@ -222,15 +223,89 @@ def _with_pivots(buckets: DataFrame) -> DataFrame:
     return met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
 
 
-def _find_links(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """``key`` and ``root`` of every text that has a near copy; None without any.
+def _still_apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key`` and ``root`` of the texts in large buckets that hold several classes."""
+    rooted = buckets.where(F.col("n") > SMALL_BUCKET).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return rooted.join(several, "bucket", "left_semi").select("key", "root").distinct()
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """For each counter a number that grows with how many shingles of ``texts`` it met; 0 for up to one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            data, offsets = text_buffers(batch.column("text"))
+            for a, b in chunks(offsets):
+                shingles, _ = _labelled_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                np.add.at(met, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(met)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(met[used])], ["counter", "n"])
+
+    total = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, np.uint8)
+    out[total["counter"].to_numpy()] = 4 * np.log2(total["n"].to_numpy())
+    return out
+
+
+def _rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, with their rank ``at`` in it.
+
+    All texts rank shingles in one order.  A near copy lacks at most a fifth
+    of them, so the first one that both have is among those given here.
+    """
+    common = _commonness(texts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column("text"))
+            for a, b in chunks(offsets):
+                shingles, begin = _labelled_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                sizes = np.diff(begin)
+                owner = np.repeat(np.arange(b - a), sizes)
+                level = common[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((shingles, level, owner))
+                at = np.arange(len(order)) - begin[owner]
+                # A shingle that no other text has cannot pair its text.
+                some = np.flatnonzero((at <= (1 - SIMILARITY) * sizes[owner] + 1e-6) & (level[order] > 0))
+                who = pa.array(owner[some] + a)
+                columns = [batch.column("key").take(who), batch.column("root").take(who), pa.array(sizes[owner[some]].astype(np.int32))]
+                columns += [pa.array(shingles[order[some]].astype(np.int64)), pa.array(at[some].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "root", "size", "shingle", "at"])
+
+    return written(texts.select("key", "root", "text").mapInArrow(pick, "key binary, root binary, size int, shingle long, at int"), "near-rare")
+
+
+def _across_classes(texts: DataFrame) -> DataFrame:
+    """Pairs of texts with different roots that can be near copies by their rarest shingles."""
+    rare = _rarest_shingles(texts)
+    share = SIMILARITY / (1 + SIMILARITY)
+    # The smaller text of a pair has to share even more of its own shingles.
+    small = rare.where(F.col("at") <= (1 - 2 * share) * F.col("size") + 1e-6)
+    large = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "root", "size", "at")])
+    ordered = F.struct("size", "key") < F.struct("other_size", "other_key")
+    # From the first common shingle on, each text has only so many left to share.
+    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    enough = left >= share * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = small.join(large, "shingle").where((F.col("root") != F.col("other_root")) & ordered & enough)
+    return pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+
+
+def _find_links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key`` and ``root`` of every text that has a near copy.
 
     ``buckets`` has ``key``, ``size`` and ``bucket`` for each shared sketch,
     and ``n``, how many texts share it.
     """
     pairs = written(_within_small(buckets).union(_with_pivots(buckets)).distinct(), "near-pairs")
     links = _compare(pairs, texts).where(F.col("alike") >= SIMILARITY)
-    return None if links.isEmpty() else connect(links)
+    roots = connect(links)
+    apart = written(texts.join(_still_apart(buckets, roots), "key"), "near-apart")
+    if apart.isEmpty():
+        return roots
+    more = _compare(written(_across_classes(apart), "near-pairs"), apart).where(F.col("alike") >= SIMILARITY)
+    return roots if more.isEmpty() else connect(links.union(more))
 
 
 def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,11 +327,7 @@ def find_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     texts = written(keyed.where(spoken_text).join(wanted, "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "near-texts")
     roots = _find_links(buckets, texts)
 
-    ids = keyed.select("id", "key")
-    if roots is not None:
-        ids = ids.join(roots, "key", "left").select("id", "key", F.coalesce("root", "key").alias("root"))
-    else:
-        ids = ids.withColumn("root", F.col("key"))
+    ids = keyed.select("id", "key").join(roots, "key", "left").select("id", "key", F.coalesce("root", "key").alias("root"))
     classes = ids.groupBy("root").agg(F.min("id").alias("class_id"))
     members = written(ids.select("key", "root").distinct().join(classes, "root").select("key", "class_id"), "near-classes")
     name = free_name(docs, "near_key")

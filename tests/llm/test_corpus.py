@@ -216,6 +216,24 @@ def test_near_copies_beside_a_common_passage(spark):
     assert all(classes[i] >= len(copies) for i in range(len(copies), len(classes)))
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    """Pairs of pages that are mostly a common template, made up for the test."""
+    rng = random.Random(7)
+    template, texts = sentence(rng, 170), []
+    for _ in range(150):
+        own = sentence(rng, 20)
+        texts += [f"{template} {own} {sentence(rng, 12)}" for _ in range(2)]
+    got = order_minhash.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_links_connect_alike_in_one_task_and_in_many(spark):
+    rng = random.Random(9)
+    links = spark.createDataFrame([(bytes([rng.randrange(200)]), bytes([rng.randrange(200)])) for _ in range(90)], "a binary, b binary")
+    one, many = (Counter((bytes(r["key"]), bytes(r["root"])) for r in order_minhash.connect(links, few).collect()) for few in (100, 0))
+    assert one == many
+
+
 def test_shards_are_minimax(docs, rows, empty):
     sharded = sharding.number_slots(sharding.assign_shards(docs, 4)).collect()
     sizes, shard_of = Counter(), {}
