@@ -21,6 +21,8 @@ GAP = r"[\x20\x09-\x0D]+"
 STUTTER = r"(?<!\S)(\S++)(?: \1)+ (\S++)(?: \2)+ (\S++)(?: \3)+(?!\S)"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+#: Text in angled quotation marks, which point outwards or inwards.
+QUOTED = "«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
 
 #: Phrases of site furniture, matched in either case.
 BOILERPLATE = (
@@ -49,8 +51,12 @@ class LineRules:
     max_mark_share: float = 0.08
     #: ...if it has at least this many marks.
     min_marks: int = 6
-    #: A line with this many bars or arrows between its words is navigation.
+    #: A line with this many bars or arrows between its words is navigation...
     navigation_separators: int = 3
+    #: ...if there is at least one for so many characters.
+    navigation_spacing: int = 30
+    #: A line is boilerplate if phrases of site furniture hold at least this share of its characters.
+    min_phrase_share: float = 0.25
     #: A document is rejected if failing lines hold more than this share of its word characters.
     max_lost_share: float = 0.3
     min_words: int = 10
@@ -62,8 +68,12 @@ def line_fails(line: Column, rules: LineRules) -> Column:
     """Whether a line is navigation, boilerplate, stutter or mostly marks; a line without a word never fails."""
     marks = F.length(line) - F.length(F.regexp_replace(line, r"[#*$%&|<>!{}~^]", ""))
     noisy = (marks >= rules.min_marks) & (marks > F.length(line) * rules.max_mark_share)
-    navigation = line.rlike(rf"(?:[|»›→][^|»›→]*){{{rules.navigation_separators}}}")
-    boilerplate = line.rlike("(?i)" + "|".join(BOILERPLATE))
+    separators = F.length(F.regexp_replace(F.regexp_replace(line, QUOTED, ""), "[^|»›→]+", ""))
+    dense = (separators >= rules.navigation_separators) & (separators * rules.navigation_spacing >= F.length(line))
+    navigation = line.rlike(rf"(?:[|»›→][^|»›→]*){{{rules.navigation_separators}}}") & dense
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    rest = F.length(F.regexp_replace(line, phrases, ""))
+    boilerplate = line.rlike(phrases) & (rest <= (1 - rules.min_phrase_share) * F.length(line))
     return noisy | navigation | boilerplate | line.rlike(STUTTER)
 
 

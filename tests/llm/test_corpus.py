@@ -169,6 +169,18 @@ def test_line_rules(spark, docs, rows, empty):
     assert line_rules.clean_lines(empty).isEmpty()
 
 
+def test_line_rules_keep_long_lines_of_prose(spark):
+    # Articles made up for the test.
+    rng = random.Random(10)
+    quotes = " ".join(f"{sentence(rng, 3)} « {sentence(rng, 2)} »" for _ in range(4))
+    inward = " ".join(f"{sentence(rng, 3)} »{sentence(rng, 2)}«" for _ in range(4))
+    texts = [f"{sentence(rng, 200)} {phrase} {sentence(rng, 200)}" for phrase in ("read more", "privacy policy", "a | b | c | d")] + [quotes, inward]
+    got = line_rules.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["kept"], r["clean_text"]) for r in got} == {i: (True, t) for i, t in enumerate(texts)}
+    short = ["Click here to read more", "Home » News » Sport » Mail", "© Example. All rights reserved. Privacy policy"]
+    assert {r["clean_text"] for r in line_rules.clean_lines(spark.createDataFrame([(t,) for t in short], "text string")).collect()} == {""}
+
+
 def test_near_copies(docs, rows, empty):
     got = order_minhash.find_near_copies(docs)
     classes: dict = {}
