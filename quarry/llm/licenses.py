@@ -3,8 +3,8 @@
 A logistic regression over hashed one- and two-word sequences tells licence
 families from ordinary text.  It learns from the notices below, whole and in
 pieces, against a bounded sample of the corpus itself.  How sure it has to be
-is set on a part of that sample it has not seen, so that almost no ordinary
-sentence passes.  A prediction counts only if the sentence also shares most of
+is set on the scores of the whole corpus, so that almost no ordinary sentence
+passes; what reads like a notice doesn't count as ordinary.  A prediction counts only if the sentence also shares most of
 its word pairs with a notice of the predicted family.
 """
 
@@ -77,6 +77,8 @@ FAMILIES = ("none", *NOTICES)
 SAMPLE_DOCUMENTS = 300
 FEATURES = 1 << 13
 MIN_OVERLAP = 0.6
+#: The least probability that a family needs to be believed, however low ordinary sentences score.
+MIN_PROBABILITY = 0.5
 
 
 def _sentences(text: Column) -> Column:
@@ -107,23 +109,25 @@ def _overlap(family: str) -> Column:
     return F.greatest(*shares) if len(shares) > 1 else shares[0]
 
 
-def train(spark: SparkSession, docs: DataFrame, text: str = "text") -> tuple[PipelineModel, float]:
-    """The classifier, and the probability that a family needs to be believed."""
+def _like_notice() -> Column:
+    """Whether the sentence speaks of licences or shares most of its word pairs with any notice."""
+    return F.lower("sentence").rlike("licen[sc]e|spdx|public domain") | (F.greatest(*map(_overlap, NOTICES)) >= MIN_OVERLAP)
+
+
+def train(spark: SparkSession, docs: DataFrame, text: str = "text") -> PipelineModel:
+    """The classifier of sentences with ``terms``."""
     notices = [(FAMILIES.index(f), n) for f, each in NOTICES.items() for n in each]
     # Pieces of notices teach the model to know them by any part; whole notices weigh more.
     pieces = [(f, " ".join(w[i : i + 6])) for f, n in notices for w in [n.split()] for i in range(0, max(1, len(w) - 5), 2)]
     known = spark.createDataFrame([(f, s, 1.0) for f, s in pieces] + [(f, s, 5.0) for f, s in notices], "label int, sentence string, weight double")
     sample = docs.select(F.xxhash64(text).alias("h"), F.col(text).alias("text")).orderBy("h").limit(SAMPLE_DOCUMENTS)
-    other = sample.select("h", F.explode(_sentences(F.col("text"))).alias("sentence")).where(~F.lower("sentence").rlike("licen[sc]e|spdx|public domain"))
-    other = written(_featured(other.distinct()), "license-sample")
-    learn = other.where(F.pmod("h", F.lit(3)) > 0).select(F.lit(0).alias("label"), "terms", F.lit(0.2).alias("weight"))
+    other = sample.select("h", F.explode(_sentences(F.col("text"))).alias("sentence"))
+    other = written(_featured(other.distinct()).where(~_like_notice()), "license-sample")
+    learn = other.select(F.lit(0).alias("label"), "terms", F.lit(0.2).alias("weight"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=60, family="multinomial")
     rows = _featured(known).select("label", "terms", "weight").unionByName(learn).coalesce(1)
-    model = PipelineModel([hashing, regression.fit(hashing.transform(rows))])
-    unseen = model.transform(other.where(F.pmod("h", F.lit(3)) == 0).select("terms"))
-    certain = unseen.agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(0.999))).first()[0]
-    return model, max(0.5, certain or 0.0)
+    return PipelineModel([hashing, regression.fit(hashing.transform(rows))])
 
 
 def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,11 +137,18 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     family gives no row, and neither does a null text.  Rows with a repeated
     id each give their own.
     """
-    model, certain = train(docs.sparkSession, docs, text)
+    model = train(docs.sparkSession, docs, text)
     each = docs.select(F.col(id).alias("doc"), F.posexplode(_sentences(F.col(text))).alias("sentence_no", "sentence"))
     scored = model.transform(_featured(each)).withColumn("p", vector_to_array("probability"))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    likely = scored.where((F.col("prediction") > 0) & (1 - F.col("p")[0] >= certain)).withColumn("family", family)
+    scored = scored.withColumn("family", family).withColumn("score", 1 - F.col("p")[0])
     overlap = F.coalesce(*[F.when(F.col("family") == f, _overlap(f)) for f in NOTICES])
-    sure = likely.withColumn("overlap", overlap).where(F.col("overlap") >= MIN_OVERLAP)
-    return sure.select(F.col("doc").alias(id), "sentence_no", "family", F.array_max("p").alias("probability"), "overlap", "sentence")
+    hit = F.struct("doc", "sentence_no", "family", F.array_max("p").alias("probability"), overlap.alias("overlap"), "sentence")
+    # Lower scores can't raise the limit above its least value, so their sentences needn't be held against the notices.
+    possible = F.col("score") >= MIN_PROBABILITY
+    ordinary = F.when(possible, ~_like_notice()).otherwise(True)
+    judged = scored.select("score", ordinary.alias("ordinary"), F.when(possible & (F.col("prediction") > 0), hit).alias("hit"))
+    judged = written(judged, "license-scores")
+    certain = judged.where("ordinary").agg(F.percentile_approx("score", 0.999, 100_000)).first()[0]
+    sure = judged.where((F.col("score") >= max(MIN_PROBABILITY, certain or 0.0)) & (F.col("hit.overlap") >= MIN_OVERLAP))
+    return sure.select("hit.*").withColumnRenamed("doc", id)

@@ -98,6 +98,17 @@ def test_licenses(spark, rows):
     assert {(r["doc_id"], r["family"]) for r in got} == {(1, "mit"), (2, "cc-by-nc"), (3, "gpl")}
 
 
+def test_licenses_in_source_headers(spark):
+    """Files made up for the test, most of which begin with the wording of a licence."""
+    rng = random.Random(12)
+    headers = {"mit": licenses.NOTICES["mit"][2], "bsd": licenses.NOTICES["bsd"][1]}
+    family = lambda i: ("mit", "bsd", "cc-by-nc" if i % 30 == 2 else None)[i % 3]
+    notice = lambda f: headers.get(f, "Licensed under CC BY-NC 4.0." if f else "")
+    made = [(i, f"{notice(family(i))}\n{sentence(rng, 30)}.") for i in range(240)]
+    got = licenses.find_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["family"]) for r in got} == {(i, family(i)) for i in range(240) if family(i)}
+
+
 def test_repeats(docs, rows, empty):
     blobs = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(b[i : i + 200] for _, b in blobs for i in range(len(b) - 199))
