@@ -72,11 +72,12 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts with a complementary part at most ``scope`` characters away, as one list per row.
 
     Both sides meet in cells of ``scope`` characters of their own row, so no
-    join key holds more than what fits into a few such cells.
+    join key holds more than what fits into a few such cells.  A part stands in
+    all cells that it touches and is listed once.
     """
     each = parts.select("row", F.explode("spans").alias("s")).select("row", "s", F.col("s.kind").isin(*SECRET_PARTS).alias("secret"))
     cell = lambda at: F.floor(at / scope)
-    weak = each.where(F.col("s.kind").isin(*WEAK_KINDS)).withColumn("cell", cell(F.col("s.start")))
+    weak = each.where(F.col("s.kind").isin(*WEAK_KINDS)).withColumn("cell", F.explode(F.sequence(cell(F.col("s.start")), cell(F.col("s.end")))))
     other = each.select(
         F.col("row").alias("other_row"),
         F.col("secret").alias("other_secret"),
@@ -86,7 +87,7 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     )
     near = (F.col("from") - F.col("s.end") <= scope) & (F.col("s.start") - F.col("to") <= scope)
     meet = (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell")) & (F.col("secret") != F.col("other_secret"))
-    return weak.join(other, meet & near, "left_semi").groupBy("row").agg(F.collect_list("s").alias("linked"))
+    return weak.join(other, meet & near, "left_semi").groupBy("row").agg(F.collect_set("s").alias("linked"))
 
 
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", scope: int = 400) -> DataFrame:

@@ -90,6 +90,18 @@ def test_secrets_link_only_complements(spark, empty):
     assert credentials.find_secrets(empty).isEmpty()
 
 
+def test_secrets_link_long_parts_wherever_they_stand(spark):
+    # Addresses and keys here are made up for the test.
+    key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzzEXAMPLEK"
+    made = [(shift, gap, size) for shift in range(0, 400, 45) for gap in (10, 390, 400, 401) for size in (100, 800)]
+    texts = ["z " * (s // 2) + "https://x.example/" + "p" * (size - 18) + " " * gap + key for s, gap, size in made]
+    got = {r["doc_id"]: r["spans"] for r in credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, (shift, gap, size) in enumerate(made):
+        start = shift // 2 * 2
+        end = start + size
+        assert got[i] == (f"endpoint:{start}:{end},key:{end + gap}:{end + gap + 40}" if gap <= 400 else ""), made[i]
+
+
 def test_licenses(spark, rows):
     rng = random.Random(8)
     notices = {1: "Released under the MIT License.", 2: "Licensed under CC BY-NC 4.0.", 3: "This work is licensed under the GNU General Public License, version 3."}
