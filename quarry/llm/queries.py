@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.credentials import find_secrets
 from quarry.llm.decontaminate import find_leaks
+from quarry.llm.infill import infill, restore
 from quarry.llm.lattice_lm import score_texts
 from quarry.llm.licenses import find_licenses
 from quarry.llm.line_rules import clean_lines
@@ -17,6 +18,8 @@ from quarry.llm.order_minhash import find_near_copies
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards, number_slots, text_size
 from quarry.llm.token_shards import read_documents, write_store
+from quarry.llm.trie_bpe import decode_ids, encode_words
+from quarry.llm.word_runs import word_runs
 from quarry.tables import read_table
 
 
@@ -92,3 +95,43 @@ def even_shards(spark: SparkSession, base: str) -> DataFrame:
     sharded = assign_shards(read_table(spark, base, "documents").select("doc_id", "text"))
     slim = sharded.select("doc_id", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard")
     return number_slots(slim).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilling_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Each document rearranged for infilling, and what its text is rebuilt to."""
+    docs = read_table(spark, base, "documents").select("doc_id", infill(F.col("text"), F.col("doc_id")).alias("made"))
+    digests = F.sha2("made.output", 256).alias("output_sha256"), F.sha2(restore(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256")
+    return docs.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars", *digests)
+
+
+def encoded_words(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's tokens in a vocabulary of words, and the text they are decoded to."""
+    with open(_vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    docs = read_table(spark, base, "documents").select("doc_id", encode_words(F.col("text"), tokenizer).alias("ids"))
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_ids(F.col("ids"), tokenizer), 256).alias("decoded_sha256")
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *digests)
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """How often each text repeats itself word by word: its runs, the one with most periods, and the text without repeats.
+
+    Of runs with equally many periods the first counts, then the one with
+    the smaller period.
+    """
+    docs = docs.select("doc_id", word_runs(F.col("text")).alias("found"))
+
+    def order(a: Column, b: Column) -> Column:
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.coalesce(*(F.nullif(F.signum(x), F.lit(0.0)) for x in (more, a["start"] - b["start"], a["period"] - b["period"])), F.lit(0)).cast("int")
+
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.get(F.array_sort("found.runs", order), F.lit(0))
+    return docs.select("doc_id", "found", best.alias("best"), F.array_join(lines, "").alias("listed")).select(
+        "doc_id",
+        F.size("found.runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
