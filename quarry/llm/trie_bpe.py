@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +29,7 @@ from quarry.llm.textbytes import chunks, text_buffers
 
 #: Pieces between spaces, words and pairs of tokens that a task remembers, each.
 REMEMBERED = 600_000
-#: Characters of a text that are split into pieces at a time.
+#: Bytes of short texts, or characters of a long one, that are split into pieces at a time.
 SLICE = 1_000_000
 
 _NEVER = 1 << 62
@@ -108,7 +109,7 @@ class MergeRules:
 
     def last_token(self, tokens: dict[str, int], path: str, end: int, last: list[int]) -> int:
         """The token that ends the encoding of ``path[:end]``; ``last`` holds those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
+        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
             token = tokens.get(path[start:end])
             if token is None:
                 continue
@@ -144,6 +145,17 @@ class MergeRules:
         return out
 
 
+def ascii_splitter(spec: dict) -> Callable[[str], list[str]] | None:
+    """What splits lower-case printable ASCII text as the tokenizer does, where its steps are known to do no more."""
+    normal, split = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
+    steps = [x["type"] for x in normal.get("normalizers", []) + split.get("pretokenizers", [])]
+    if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+        return None
+    white, words = normal["normalizers"][1], split["pretokenizers"][0]
+    plain = white["pattern"] == {"Regex": r"\s+"} and words["behavior"] == "Removed" and words["invert"]
+    return regex.compile(words["pattern"]["Regex"]).findall if plain else None
+
+
 class WordEncoder:
     """Encodes batches of texts; pieces between spaces that were met before are looked up."""
 
@@ -159,8 +171,7 @@ class WordEncoder:
         self.cut = re.compile(f"({'|'.join(map(re.escape, names))})" if names else r"(?!)")
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        self.keeps_letters = self._words(letters) == [letters]
+        self.ascii_words = ascii_splitter(spec)
         if self._words("a b") != ["a", "b"]:
             raise ValueError("this tokenizer keeps white space, so words can't be encoded one by one")
 
@@ -169,9 +180,9 @@ class WordEncoder:
 
     def _parts(self, piece: str) -> list[str]:
         """The words and special tokens of a piece."""
-        if self.keeps_letters and piece.isascii() and piece.isalpha() and piece.islower():
-            return [piece]
         if not self.cut.search(piece):
+            if self.ascii_words and piece.isascii() and piece.isprintable():
+                return self.ascii_words(piece.lower())
             return self._words(piece)
         return [word for x in self.cut.split(piece) for word in ([x] if x in self.special else self._words(x))]
 
@@ -188,17 +199,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        self._learn({piece for text in texts for part in slices(text) for piece in part})
-        return [b"".join(self.known[piece] for part in slices(text) for piece in part) for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set(chain.from_iterable(split)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
-def slices(text: str) -> Iterator[list[str]]:
-    """The pieces between the spaces of ``text``, a limited number of characters at a time."""
+def slices(text: str) -> Iterator[str]:
+    """``text`` in parts of some length, cut at spaces."""
     start = 0
     while start < len(text):
         end = text.find(" ", start + SLICE)
         end = len(text) if end < 0 else end
-        yield text[start:end].split(" ")
+        yield text[start:end]
         start = end + 1
 
 
@@ -217,7 +229,10 @@ def encode_words(text: Column, tokenizer: str) -> Column:
         encoder = WordEncoder(tokenizer)
         for texts in batches:
             offsets = text_buffers(texts)[1]
-            ids = [x for a, b in chunks(offsets, SLICE) for x in encoder.encode([t or "" for t in texts[a:b].to_pylist()])]
+            ids: list[bytes] = []
+            for a, b in chunks(offsets, SLICE):
+                some = [text or "" for text in texts[a:b].to_pylist()]
+                ids += encoder.encode(some) if len(some) > 1 else [b"".join(x for part in slices(some[0]) for x in encoder.encode([part]))]
             yield pa.array(ids, pa.binary())
 
     return encode(text)
