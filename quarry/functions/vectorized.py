@@ -7,6 +7,7 @@ whole Arrow batches between the JVM and the Python worker, never single rows
 
 * :func:`iterator_udf` - a scalar function on column batches with once-per-task set-up
 * :func:`series_aggregate` - a Series -> scalar aggregate for bounded groups
+* :func:`ordered_aggregate` - the same over values in the order of another column
 * :func:`map_batches` - a batch function that may change the row count
 * :func:`apply_per_group` - a function over each group of rows
 * :func:`exact_median` - a per-group function over a pre-aggregated histogram
@@ -69,6 +70,18 @@ def series_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Cal
     return F.pandas_udf(run, return_type)
 
 
+def ordered_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:
+    """Wrap ``fn(Series) -> scalar`` as an aggregate of ``(order, value)`` that sees the values in ascending order.
+
+    The bound on groups is that of :func:`series_aggregate`.
+    """
+
+    def run(order: pd.Series, values: pd.Series) -> float:
+        return fn(values.iloc[np.argsort(order.to_numpy(), kind="stable")].reset_index(drop=True))
+
+    return F.pandas_udf(run, return_type)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str | None = None) -> DataFrame:
     """Pass every Arrow batch of ``df`` through ``fn``; the row count may change."""
 

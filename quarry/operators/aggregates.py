@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,3 +90,44 @@ def sorted_records(fields: Sequence[str]) -> Column:
     Only for groups with a natural size bound, such as one person's history.
     """
     return F.sort_array(F.collect_list(F.struct(*[F.col(f) for f in fields])))
+
+
+def group_quantiles(df: DataFrame, key: str, value: str, wanted: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``key``, interpolated between neighbours; one column for each entry of ``wanted``.
+
+    A key of any size is spread over many tasks.  Equal values are counted
+    first and sorted by range, so each partition holds a stretch of a key's
+    values.  Sums per key and partition tell where the wanted positions lie,
+    and only those stretches are numbered value by value.  The sorted counts
+    go to the checkpoint folder, which fixes their partitions.  NULL values
+    are left out; a key without others gives no row.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("k"), F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    stretches = counts.repartitionByRange("k", "v").checkpoint().withColumn("part", F.spark_partition_id())
+    in_key = Window.partitionBy("k")
+    sizes = (
+        stretches.groupBy("k", "part")
+        .agg(F.sum("n").alias("rows"))
+        .withColumn("total", F.sum("rows").over(in_key))
+        .withColumn("before", F.sum("rows").over(in_key.orderBy("part")) - F.col("rows"))
+    )
+    places = F.array(*[
+        F.struct(F.lit(i).alias("i"), pick(F.lit(float(q)) * (F.col("total") - 1)).cast("long").alias("place"))
+        for i, q in enumerate(wanted.values())
+        for pick in (F.floor, F.ceil)
+    ])
+    here = F.filter(places, lambda p: (p["place"] >= F.col("before")) & (p["place"] < F.col("before") + F.col("rows")))
+    holding = sizes.withColumn("places", here).where(F.size("places") > 0).drop("rows")
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("k", "part").orderBy("v"))
+    found = (
+        stretches.join(holding, ["k", "part"])
+        .withColumn("up_to", up_to)
+        .withColumn("at", F.explode("places"))
+        .where((F.col("at.place") < F.col("up_to")) & (F.col("at.place") >= F.col("up_to") - F.col("n")))
+    )
+    out = []
+    for i, (name, q) in enumerate(wanted.items()):
+        mine = F.when(F.col("at.i") == i, F.col("v"))
+        exact = F.lit(float(q)) * (F.max("total") - 1)
+        out.append((F.min(mine) + (F.max(mine) - F.min(mine)) * (exact - F.floor(exact))).alias(name))
+    return found.groupBy(F.col("k").alias(key)).agg(*out)

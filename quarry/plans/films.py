@@ -9,11 +9,12 @@ part counts as 0).  Genre and director text is compared exactly: "Comedy",
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import first_date, trim_spaces
+from quarry.functions.columns import contains_words, first_date, trim_spaces
 from quarry.operators.aggregates import pearson, ranked_top_k
 
 GROSS_PARTS = ("us_gross", "worldwide_gross", "us_dvd_sales")
@@ -201,3 +202,24 @@ def comedies_for_export(movies: DataFrame, genre: str = "Comedy", threshold: flo
         .orderBy(F.desc("rating"))
     )
 
+
+
+def search(movies: DataFrame, words: Iterable[str], condition: str) -> DataFrame:
+    """Films whose title holds any of ``words`` as a whole word and for which ``condition``, SQL text over their columns, is true."""
+    found = movies.where(contains_words("title", words)).where(condition)
+    return found.select("title", "major_genre", "release_date", "imdb_rating")
+
+
+def returns_by_source(movies: DataFrame, sources: Iterable[str]) -> DataFrame:
+    """How well films of the listed sources earn back their budget; sources are compared exactly.
+
+    Only films with a known gross and a budget above 0 count toward the return.
+    """
+    gross, budget = F.col("worldwide_gross"), F.col("production_budget")
+    known = gross.isNotNull() & (budget > 0)
+    return movies.where(F.col("source").isin(list(sources))).groupBy("source").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count_if(known).alias("known"),
+        F.count_if(known & (gross >= budget)).alias("earned_back"),
+        F.try_divide(F.sum(F.when(known, gross)), F.sum(F.when(known, budget))).alias("gross_per_budget"),
+    )

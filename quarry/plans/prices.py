@@ -7,9 +7,14 @@ of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.vectorized import ordered_aggregate
+
 QUOTE_DATE_PATTERN = "MMM d yyyy"
 _LAST_DAY = 2**31 - 1
 
@@ -60,3 +65,42 @@ def symbol_low(stocks: DataFrame, symbol: Column | str | None = None) -> DataFra
 def symbol_counts(stocks: DataFrame) -> DataFrame:
     """Distinct symbols with their quote counts."""
     return stocks.groupBy("symbol").agg(F.count(F.lit(1)).alias("quotes"))
+
+
+def growth(prices: pd.Series) -> float:
+    """Last price over first price."""
+    return prices.iloc[-1] / prices.iloc[0]
+
+
+def volatility(prices: pd.Series) -> float | None:
+    """Sample standard deviation of the returns from quote to quote; none for fewer than two returns."""
+    returns = prices / prices.shift() - 1
+    return returns.std() if len(prices) > 2 else None
+
+
+def max_drawdown(prices: pd.Series) -> float:
+    """The greatest loss from any price to a later one, as a share of the former."""
+    return (1 - prices / prices.cummax()).max()
+
+
+#: Measures of a symbol's prices in order of their dates, with the type of each.
+RISK_MEASURES: dict[str, tuple[Callable[[pd.Series], object], str]] = {
+    "quotes": (len, "bigint"),
+    "growth": (growth, "double"),
+    "volatility": (volatility, "double"),
+    "max_drawdown": (max_drawdown, "double"),
+}
+
+
+def risk_report(stocks: DataFrame, measures: Mapping[str, tuple[Callable[[pd.Series], object], str]] | None = None) -> DataFrame:
+    """Growth, volatility and worst fall of each symbol, and any further ``measures`` of its prices.
+
+    A measure is a function from a symbol's prices, in order of their dates,
+    to one value, and the type of that value.  Quotes without a date or a
+    positive price take no part.  Of several quotes for one date the highest
+    counts, so the calendar bounds how many prices a measure sees.
+    """
+    quotes = stocks.select("symbol", quote_date().alias("day"), "price").where(F.col("day").isNotNull() & (F.col("price") > 0))
+    daily = quotes.groupBy("symbol", F.unix_date("day").alias("day")).agg(F.max("price").alias("price"))
+    wanted = RISK_MEASURES | dict(measures or {})
+    return daily.groupBy("symbol").agg(*[ordered_aggregate(fn, kind)("day", "price").alias(name) for name, (fn, kind) in wanted.items()])

@@ -270,3 +270,60 @@ def probation_and_notice(employees: DataFrame, salaries: DataFrame, probation_da
         "to_date",
         F.date_sub("to_date", notice_days).alias("notice_date"),
     )
+
+
+def staff_on(
+    employees: DataFrame, dept_emp: DataFrame, departments: DataFrame, titles: DataFrame, salaries: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Everyone in a department on ``as_of``, with the departments, titles and pay of that day.
+
+    A record holds from its first day up to, not including, its last; one
+    without a last day doesn't count.  Lists hold each value once, in order.
+    """
+    day = F.lit(as_of)
+    valid = (F.col("from_date") <= day) & (F.col("to_date") > day)
+    named = F.sort_array(F.collect_set("dept_name")).alias("departments")
+    members = dept_emp.where(valid).join(departments, "dept_no", "left").groupBy("emp_no").agg(named)
+    held = titles.where(valid).groupBy("emp_no").agg(F.sort_array(F.collect_set("title")).alias("titles"))
+    pay = salaries.where(valid).groupBy("emp_no").agg(F.max_by("salary", "from_date").alias("salary"))
+    return (
+        employees.join(members, "emp_no")
+        .join(held, "emp_no", "left")
+        .join(pay, "emp_no", "left")
+        .select(
+            day.alias("snapshot_date"),
+            "emp_no",
+            "first_name",
+            "last_name",
+            "departments",
+            F.coalesce("titles", F.array().cast("array<string>")).alias("titles"),
+            "salary",
+        )
+    )
+
+
+def paid_above_head(employees: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Current members who earn more than the head of their department, each beside that head.
+
+    The head is the longest-serving current manager; of several who started
+    on the same day, the one with the smallest number.  The table of people
+    and their pay is joined to itself through the heads.
+    """
+    pay = salaries.where(is_current()).groupBy("emp_no").agg(F.max_by("salary", "from_date").alias("salary"))
+    people = employees.select("emp_no", "first_name", "last_name").join(pay, "emp_no")
+    first = F.min(F.struct("from_date", "emp_no"))["emp_no"].alias("manager_no")
+    heads = dept_manager.where(is_current()).groupBy("dept_no").agg(first)
+    heads = heads.join(people.toDF("manager_no", "manager_first_name", "manager_last_name", "manager_salary"), "manager_no")
+    members = dept_emp.where(is_current()).select("emp_no", "dept_no").join(people, "emp_no")
+    return members.join(heads, "dept_no").where("salary > manager_salary").select(
+        "dept_no", *people.columns, "manager_no", "manager_first_name", "manager_last_name", "manager_salary"
+    )
+
+
+def managers_from_within(dept_manager: DataFrame, dept_emp: DataFrame) -> DataFrame:
+    """The departments that each manager ever led, those they were staff of, and those in both lists."""
+    depts = F.sort_array(F.collect_set("dept_no"))
+    led = dept_manager.groupBy("emp_no").agg(depts.alias("led"))
+    member = dept_emp.join(dept_manager, "emp_no", "left_semi").groupBy("emp_no").agg(depts.alias("member_of"))
+    both = led.join(member, "emp_no", "left").withColumn("member_of", F.coalesce("member_of", F.array().cast("array<string>")))
+    return both.withColumn("from_within", F.array_intersect("led", "member_of"))

@@ -166,3 +166,21 @@ def prices_symbols(spark: SparkSession, base: str) -> DataFrame:
 
 
 SYMBOLS_SQL = "SELECT symbol, count(*) AS quotes FROM stocks GROUP BY symbol"
+
+
+def prices_risk_report(spark: SparkSession, base: str) -> DataFrame:
+    """Growth, volatility and worst fall of each symbol's price."""
+    return prices.risk_report(_stocks(spark, base))
+
+
+RISK_REPORT_SQL = f"""
+WITH daily AS (SELECT symbol, {_QUOTE_DAY} AS day, max(price) AS price FROM stocks WHERE price > 0 AND {_QUOTE_DAY} IS NOT NULL GROUP BY 1, 2),
+steps AS (
+  SELECT *, price / lag(price) OVER (PARTITION BY symbol ORDER BY day) - 1 AS change,
+         1 - price / max(price) OVER (PARTITION BY symbol ORDER BY day) AS fall
+  FROM daily
+)
+SELECT symbol, count(*) AS quotes, arg_max(price, day) / arg_min(price, day) AS growth, stddev_samp(change) AS volatility,
+       max(fall) AS max_drawdown
+FROM steps GROUP BY symbol
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import films
@@ -237,3 +239,37 @@ SELECT title, {'us_gross': us_gross, 'production_budget': production_budget} AS
        production_budget AS budget, major_genre AS genre
 FROM movies
 """
+
+
+# Words and condition of the search query.
+SEARCH_WORDS = ("the", "mar", "sen")
+SEARCH_CONDITION = "imdb_rating > 6 AND major_genre <> 'Drama'"
+
+
+def films_search(spark: SparkSession, base: str, words: Iterable[str] = SEARCH_WORDS, condition: str = SEARCH_CONDITION) -> DataFrame:
+    """Films with one of some words in their title, narrowed by a condition typed as text."""
+    return films.search(_movies(spark, base), words, condition)
+
+
+SEARCH_SQL = r"""
+SELECT title, major_genre, release_date, imdb_rating FROM movies
+WHERE regexp_matches(title, '(?i)(^|[^\p{L}\p{Nd}])(the|mar|sen)($|[^\p{L}\p{Nd}])') AND imdb_rating > 6 AND major_genre <> 'Drama'
+"""
+
+# Sources that mean an earlier work.
+ADAPTED_FROM = ("Based on Book/Short Story", "Based on Comic/Graphic Novel", "Based on TV", "Based on Game")
+
+
+def films_adaptation_returns(spark: SparkSession, base: str, sources: Iterable[str] = ADAPTED_FROM) -> DataFrame:
+    """How well films based on earlier works earn back their budget, per kind of source."""
+    return films.returns_by_source(_movies(spark, base), sources)
+
+
+ADAPTATION_RETURNS_SQL = """
+SELECT source, count(*) AS films, count(*) FILTER (WHERE known) AS known,
+       count(*) FILTER (WHERE known AND worldwide_gross >= production_budget) AS earned_back,
+       sum(worldwide_gross) FILTER (WHERE known) / sum(production_budget) FILTER (WHERE known) AS gross_per_budget
+FROM (SELECT *, worldwide_gross IS NOT NULL AND production_budget > 0 AS known FROM movies)
+WHERE source IN ('Based on Book/Short Story', 'Based on Comic/Graphic Novel', 'Based on TV', 'Based on Game')
+GROUP BY source
+"""

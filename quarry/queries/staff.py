@@ -281,3 +281,34 @@ FROM salaries s JOIN employees e ON s.emp_no = e.emp_no
 def staff_head_of_line(spark: SparkSession, base: str) -> DataFrame:
     """The first twenty employee records, in no particular order."""
     return _t(spark, base, "employees").limit(20)
+
+
+def staff_paid_above_manager(spark: SparkSession, base: str) -> DataFrame:
+    """Employees who earn more than the head of their department, each beside that head."""
+    return staff.paid_above_head(*_tables(spark, base, "employees", "dept_emp", "dept_manager", "salaries"))
+
+
+PAID_ABOVE_HEAD_SQL = """
+WITH pay AS (SELECT emp_no, arg_max(salary, from_date) AS salary FROM salaries WHERE to_date = DATE '9999-01-01' GROUP BY emp_no),
+people AS (SELECT e.emp_no, first_name, last_name, salary FROM employees e JOIN pay USING (emp_no)),
+heads AS (
+  SELECT dept_no, emp_no FROM dept_manager WHERE to_date = DATE '9999-01-01'
+  QUALIFY row_number() OVER (PARTITION BY dept_no ORDER BY from_date, emp_no) = 1
+)
+SELECT d.dept_no, p.*, h.emp_no AS manager_no, m.first_name AS manager_first_name, m.last_name AS manager_last_name, m.salary AS manager_salary
+FROM dept_emp d JOIN people p ON p.emp_no = d.emp_no JOIN heads h ON h.dept_no = d.dept_no JOIN people m ON m.emp_no = h.emp_no
+WHERE d.to_date = DATE '9999-01-01' AND p.salary > m.salary
+"""
+
+
+def staff_managers_from_within(spark: SparkSession, base: str) -> DataFrame:
+    """For each manager, the departments they led and also belonged to as staff."""
+    return staff.managers_from_within(*_tables(spark, base, "dept_manager", "dept_emp"))
+
+
+MANAGERS_FROM_WITHIN_SQL = """
+WITH led AS (SELECT emp_no, list_sort(list(DISTINCT dept_no)) AS led FROM dept_manager GROUP BY emp_no),
+staffed AS (SELECT emp_no, list_sort(list(DISTINCT dept_no)) AS member_of FROM dept_emp GROUP BY emp_no)
+SELECT emp_no, led, coalesce(member_of, []) AS member_of, list_sort(list_intersect(led, coalesce(member_of, []))) AS from_within
+FROM led LEFT JOIN staffed USING (emp_no)
+"""

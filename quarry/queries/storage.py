@@ -1,8 +1,9 @@
 """Named queries that write data and read it back: layouts, formats, tables, streams.
 
-Every query writes under a fresh path in the session's shared folder (see
-:mod:`quarry.scratch`), so reruns never collide, and returns what it reads
-back from storage.
+Every query returns what it reads back from storage.  Those with an ``out``
+argument replace what that folder held; without one, and in all others, the
+output goes to a fresh path in the session's shared folder (see
+:mod:`quarry.scratch`).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.jobs import staff_snapshot, trips_archive, trips_intake
 from quarry.plans import staff
 from quarry.plans.trips import PICKUP_TS, is_long
 from quarry.scratch import fresh_name, fresh_path
@@ -29,9 +31,9 @@ def _verified(expected: tuple[int, int], written: DataFrame) -> None:
         raise RuntimeError("rows read back differ from the rows written")
 
 
-def trips_even_files(spark: SparkSession, base: str, files_wanted: int = 8) -> DataFrame:
+def trips_even_files(spark: SparkSession, base: str, files_wanted: int = 8, out: str | None = None) -> DataFrame:
     """Rewrite trips as a fixed number of even Parquet files; report files, rows, largest share."""
-    out = fresh_path(spark, "trips-even")
+    out = out or fresh_path(spark, "trips-even")
     written = layout.write_even_files(_trips(spark, base), out, files_wanted)
     _verified(written, spark.read.parquet(out))
     return layout.file_summary(spark, out).select(
@@ -46,9 +48,9 @@ def trips_compact_files(spark: SparkSession, base: str, files_wanted: int = 2) -
     return layout.file_summary(spark, out).select("files", "rows")
 
 
-def trips_single_file_export(spark: SparkSession, base: str) -> DataFrame:
+def trips_single_file_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Long trips exported as exactly one headed CSV file, read back typed."""
-    out = fresh_path(spark, "long-trips-csv")
+    out = out or fresh_path(spark, "long-trips-csv")
     layout.write_single_file(_trips(spark, base).where(is_long()), out, "csv", header="true")
     exported = files.read_csv(spark, out, TAXI_TRIPS_SCHEMA)
     written = exported.inputFiles()
@@ -69,9 +71,9 @@ def trips_target_size_write(spark: SparkSession, base: str, max_records: int = 1
     return layout.file_summary(spark, out).select("rows", "files", F.coalesce("largest_file", F.lit(0)).alias("largest_file"))
 
 
-def trips_daily_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+def trips_daily_partitioned_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All trips written as Parquet partitioned by pickup day; rows per day read back."""
-    out = fresh_path(spark, "trips-by-day")
+    out = out or fresh_path(spark, "trips-by-day")
     layout.write_by_key(_trips(spark, base).withColumn("pickup_day", F.to_date(PICKUP_TS)), out, ["pickup_day"])
     return spark.read.parquet(out).groupBy("pickup_day").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -173,3 +175,60 @@ def rideshare_groups_stream(spark: SparkSession, base: str) -> DataFrame:
     query.awaitTermination()
     groups = streams.merge_shareable_partials(spark, f"{out}/partials", read_table(spark, base, "taxi_zones"))
     return streams.publish_groups(groups, f"{out}/result")
+
+
+def trips_intake_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """A trip delivery stored by day, without copies and implausible trips; what became of each day's rows."""
+    return trips_intake.run(spark, table_path(base, "taxi_trips"), out or fresh_path(spark, "trips-intake"))
+
+
+INTAKE_SQL = """
+WITH rows AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, n,
+         trip_distance <= 0 OR trip_distance >= 1000 OR tpep_dropoff_datetime < tpep_pickup_datetime OR total_amount < 0 AS doubtful
+  FROM (SELECT *, count(*) AS n FROM taxi_trips GROUP BY ALL)
+)
+SELECT pickup_day, CAST(sum(n) AS BIGINT) AS received, CAST(sum(n - 1) AS BIGINT) AS copies,
+       count(*) FILTER (WHERE doubtful) AS quarantined, count(*) FILTER (WHERE NOT doubtful) AS stored
+FROM rows GROUP BY pickup_day
+"""
+
+
+def trips_archive_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Historical and current trips in one archive by month; each month's demand beside that of a year before."""
+    return trips_archive.run(spark, table_path(base, "taxi_history"), table_path(base, "taxi_trips"), out or fresh_path(spark, "trips-archive"))
+
+
+ARCHIVE_SQL = """
+WITH months AS (
+  SELECT CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, count(*) AS trips, sum(total_amount) AS total_amount
+  FROM (SELECT pickup_datetime AS pickup, total_amount FROM taxi_history
+        UNION ALL SELECT tpep_pickup_datetime, total_amount FROM taxi_trips)
+  GROUP BY 1
+)
+SELECT m.*, b.trips AS trips_year_before FROM months m LEFT JOIN months b ON m.pickup_month = b.pickup_month + INTERVAL 1 YEAR
+"""
+
+
+def staff_snapshot_job(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = dt.date(2000, 1, 1)) -> DataFrame:
+    """The workforce as it stood on a date, stored under that date."""
+    return staff_snapshot.run(spark, base, out or fresh_path(spark, "staff-snapshots"), as_of)
+
+
+SNAPSHOT_SQL = """
+WITH member AS (
+  SELECT emp_no, coalesce(list_sort(list(DISTINCT dept_name) FILTER (WHERE dept_name IS NOT NULL)), []) AS departments
+  FROM dept_emp LEFT JOIN departments USING (dept_no)
+  WHERE from_date <= DATE '2000-01-01' AND to_date > DATE '2000-01-01' GROUP BY emp_no
+),
+held AS (
+  SELECT emp_no, list_sort(list(DISTINCT title)) AS titles FROM titles
+  WHERE from_date <= DATE '2000-01-01' AND to_date > DATE '2000-01-01' GROUP BY emp_no
+),
+pay AS (
+  SELECT emp_no, arg_max(salary, from_date) AS salary FROM salaries
+  WHERE from_date <= DATE '2000-01-01' AND to_date > DATE '2000-01-01' GROUP BY emp_no
+)
+SELECT DATE '2000-01-01' AS snapshot_date, emp_no, first_name, last_name, departments, coalesce(titles, []) AS titles, salary
+FROM employees JOIN member USING (emp_no) LEFT JOIN held USING (emp_no) LEFT JOIN pay USING (emp_no)
+"""

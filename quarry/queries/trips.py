@@ -8,10 +8,12 @@ runs it on DuckDB over the same files and compares.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans import rideshare, trip_functions, trips
+from quarry.plans import demand, rideshare, trip_functions, trips
 from quarry.tables import read_table
 
 
@@ -361,3 +363,44 @@ SELECT s.is_long, s.payment_type, l.label, s.total_trips,
        CASE WHEN s.fares <> 0 THEN s.tips / s.fares END AS tip_share
 FROM s LEFT JOIN labels l ON s.payment_type = l.payment_type
 """
+
+
+def trips_demand_forecast(spark: SparkSession, base: str, first_day: dt.date = dt.date(2018, 1, 25)) -> DataFrame:
+    """Expected pickups per zone and hour of the week from ``first_day``, beside the actual ones."""
+    return demand.forecast_pickups(_trips(spark, base), _zones(spark, base), first_day)
+
+
+def trips_zone_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Dropoffs against pickups per zone and hour of day: where cabs pile up or run short."""
+    return demand.zone_balance(_trips(spark, base), _zones(spark, base))
+
+
+ZONE_BALANCE_SQL = """
+WITH ends AS (
+  SELECT pu_location_id AS location_id, hour(tpep_pickup_datetime) AS hour_of_day, 1 AS pickup, 0 AS dropoff FROM taxi_trips
+  UNION ALL SELECT do_location_id, hour(tpep_dropoff_datetime), 0, 1 FROM taxi_trips
+)
+SELECT z.location_id, any_value(borough) AS borough, any_value(zone) AS zone, CAST(hour_of_day AS INTEGER) AS hour_of_day,
+       CAST(coalesce(sum(pickup), 0) AS BIGINT) AS pickups, CAST(coalesce(sum(dropoff), 0) AS BIGINT) AS dropoffs,
+       CAST(coalesce(sum(dropoff) - sum(pickup), 0) AS BIGINT) AS surplus
+FROM taxi_zones z LEFT JOIN ends USING (location_id) GROUP BY z.location_id, hour_of_day
+"""
+
+
+def trips_fare_outliers_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Trips whose fare per mile lies far outside their pickup zone's usual range, for meter checks."""
+    return demand.fare_outliers(_trips(spark, base))
+
+
+FARE_OUTLIERS_SQL = """
+WITH rated AS (SELECT *, fare_amount / trip_distance AS fare_per_mile FROM taxi_trips WHERE trip_distance > 0),
+quartiles AS (
+  SELECT pu_location_id, quantile_cont(fare_per_mile, 0.25) AS lower_quartile, quantile_cont(fare_per_mile, 0.75) AS upper_quartile
+  FROM rated GROUP BY pu_location_id
+)
+SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, trip_distance, fare_amount, fare_per_mile,
+       lower_quartile, upper_quartile
+FROM rated JOIN quartiles USING (pu_location_id)
+WHERE fare_per_mile < lower_quartile - 3 * (upper_quartile - lower_quartile) - 0.000001
+   OR fare_per_mile > upper_quartile + 3 * (upper_quartile - lower_quartile) + 0.000001
+"""

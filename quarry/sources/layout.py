@@ -5,6 +5,7 @@
 * :func:`write_single_file` - one output file; only the final write is serial
 * :func:`write_record_budget` - files of at most k records and no more files than needed
 * :func:`write_by_key` - one folder per key value, so later reads can skip values
+* :func:`replace_part` - one key value's folder, leaving those of other values alone
 
 File statistics are read back through the ``_metadata.file_path`` column, so
 they work on any file system Spark can read.
@@ -115,3 +116,14 @@ def write_by_key(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parq
     of the rows over several tasks instead of one.
     """
     df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).format(fmt).save(path)
+
+
+def replace_part(df: DataFrame, path: str, key: str, value: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the part of ``path`` that belongs to one ``value`` of ``key``, and return it as stored.
+
+    An earlier part of that value is replaced, also by an empty one; parts of
+    other values stay.  All rows of ``df`` must carry ``value``.
+    """
+    df.drop(key).write.mode("overwrite").format(fmt).save(f"{path}/{key}={value}")
+    stored = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    return stored.where(F.col(key) == F.lit(value).cast(df.schema[key].dataType)).select(*df.columns)
