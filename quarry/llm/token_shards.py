@@ -18,14 +18,15 @@ belong to the store, so a task that runs twice does no harm.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -33,18 +34,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.frames import written
-from quarry.llm.textbytes import chunks, mix, text_buffers
+from quarry.llm.textbytes import chunks, mix, pack, text_buffers
 from quarry.scratch import fresh_path
 
-#: Where cutting a text at a space could tear a run of white space apart.
-_SPACE = r"[\s\v\x1c-\x1f\x{85}\pZ]"
-TORN = rf"{_SPACE} (?:{_SPACE}|$)"
-#: Pieces whose ids a task remembers.
-REMEMBERED = 1_000_000
+#: Where a text can be cut without changing its tokens: at a space between two other characters.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Pieces between cuts whose ids a task remembers.
+REMEMBERED = 600_000
+#: Bytes of short texts, or characters of a long one, that are encoded at a time.
+PART = 1_000_000
 
 
 class Encoder:
-    """Encodes batches of texts, each distinct piece between spaces only once.
+    """Encodes texts, each distinct piece between cuts only once.
 
     A byte-level tokenizer never joins a token across a space that follows
     another character, so a text's ids are those of its pieces in a row.
@@ -52,40 +54,34 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, list[int]] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _pieces(self, pieces: list[str]) -> list[list[int]]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = pieces
-        self.known.update(zip(new, self._ids(new)))
-        return [self.known[p] for p in pieces]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many each text has."""
-        torn = pc.match_substring_regex(texts, TORN)
-        split = pc.split_pattern(pc.if_else(torn, "", texts), " ")
-        starts = split.offsets.to_numpy()[:-1]
         # The first piece of a text has no space before it.
-        leads = np.zeros(len(split.values), bool)
-        leads[starts] = True
-        pieces = pc.binary_join_element_wise(pc.if_else(pa.array(leads), "", " "), split.values, "").dictionary_encode()
-        ids = self._pieces(pieces.dictionary.to_pylist())
-        if whole := torn.to_numpy(zero_copy_only=False).nonzero()[0].tolist():
-            ids += self._ids(texts.take(pa.array(whole)).to_pylist())
-        codes = pieces.indices.to_numpy().astype(np.int64)
-        codes[starts[whole]] = np.arange(len(ids) - len(whole), len(ids))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
-        begin = np.cumsum(sizes) - sizes
-        taken = sizes[codes]
-        ends = np.cumsum(taken)
-        out = flat[np.repeat(begin[codes] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)]
-        return out, np.add.reduceat(taken, starts) if len(starts) else np.zeros(0, np.int64)
+        self.first: dict[str, bytes] = {}
+        self.later: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
+        if len(known) + len(pieces) > REMEMBERED:
+            known.clear()
+        new = list(pieces.difference(known))
+        ids = self.tokenizer.encode_batch_fast([before + piece for piece in new], add_special_tokens=False)
+        known.update((piece, pack(found.ids)) for piece, found in zip(new, ids))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [text.split(" ") for text in texts]
+        if any(not piece or piece[0].isspace() or piece[-1].isspace() for piece in set(chain.from_iterable(split))):
+            split = [_CUT.split(text) for text in texts]
+        self._learn(self.first, {pieces[0] for pieces in split}, "")
+        self._learn(self.later, {piece for pieces in split for piece in pieces[1:]}, " ")
+        return [self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:])) for pieces in split]
+
+
+def parts(text: str, size: int = PART) -> Iterator[str]:
+    """``text`` in parts of about ``size`` characters that are encoded like the whole."""
+    start = 0
+    while cut := _CUT.search(text, start + size):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 class PerfectHash:
@@ -121,17 +117,19 @@ class PerfectHash:
         return out
 
 
-def _save(folder: str, kind: str, data: bytes | np.ndarray) -> str:
-    where, path = fs.FileSystem.from_uri(folder)
+def _place(folder: str) -> tuple[fs.FileSystem, str]:
+    # Spark's names for S3 folders differ from those of the file library.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
+def _create(folder: str, name: str) -> pa.NativeFile:
+    where, path = _place(folder)
     where.create_dir(path)
-    name = f"{kind}-{uuid.uuid4().hex}"
-    with where.open_output_stream(f"{path}/{name}") as out:
-        out.write(data)
-    return name
+    return where.open_output_stream(f"{path}/{name}")
 
 
 def _open(folder: str, name: str) -> pa.NativeFile:
-    where, path = fs.FileSystem.from_uri(folder)
+    where, path = _place(folder)
     return where.open_input_file(f"{path}/{name}")
 
 
@@ -180,20 +178,22 @@ def write_store(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, sizes, payload = Encoder(tokenizer), [], [], io.BytesIO()
+        encoder, keys, sizes = Encoder(tokenizer), [], []
+        end, name, payload = pack([end_id]), f"ids-{uuid.uuid4().hex}", None
         for batch in batches:
+            payload = payload or _create(folder, name)
             texts = batch.column("text")
-            for a, b in chunks(text_buffers(texts)[1], 16_000_000):
-                ids, counts = encoder.encode(texts[a:b])
-                ends = np.cumsum(counts)
-                payload.write(np.insert(ids, ends, end_id).astype("<u4").tobytes())
-                sizes.append(counts + 1)
+            for a, b in chunks(text_buffers(texts)[1], PART):
+                some = texts[a:b].to_pylist()
+                for pieces in ([x] for x in encoder.encode(some)) if len(some) > 1 else [(encoder.encode([part])[0] for part in parts(some[0]))]:
+                    size = sum(map(payload.write, pieces)) + payload.write(end)
+                    sizes.append(size // 4)
             keys.append(batch.select(["k1", "k2"]))
-        if not keys:
+        if payload is None:
             return
-        counts = np.concatenate(sizes)
+        counts = np.array(sizes, np.int64)
         payload.write(counts.astype("<u4").tobytes())
-        name = _save(folder, "ids", payload.getbuffer())
+        payload.close()
         offsets = np.cumsum(counts) - counts
         done = 0
         for batch in keys:
@@ -221,7 +221,10 @@ def write_store(
         fields["fingerprint"] = (k2[slot] >> np.uint64(32)).astype(np.uint32)
         levels = {f"level{i}": np.packbits(x) for i, x in enumerate(perfect.levels)}
         np.savez(out, sizes=np.array([len(x) for x in perfect.levels]), **levels, **fields)
-        return pd.DataFrame({"part": keys["part"].iloc[:1], "file": [_save(folder, "index", out.getbuffer())]})
+        name = f"index-{uuid.uuid4().hex}"
+        with _create(folder, name) as file:
+            file.write(out.getbuffer())
+        return pd.DataFrame({"part": keys["part"].iloc[:1], "file": [name]})
 
     index = written(entries.groupBy("part").applyInPandas(build, "part long, file string"), "token-index")
     return TokenStore(folder, written(shards, "token-shards"), index, parts)

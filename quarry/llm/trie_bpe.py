@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.textbytes import chunks, text_buffers
+from quarry.llm.textbytes import chunks, pack, text_buffers
 
 #: Pieces between spaces, words and pairs of tokens that a task remembers, each.
 REMEMBERED = 600_000
@@ -36,11 +35,6 @@ _NEVER = 1 << 62
 _WORD = ""
 
 
-def pack(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers in a row."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class WordTrie:
     """Words by shared prefixes; an edge holds all characters up to the next fork."""
 
@@ -191,9 +185,9 @@ class WordEncoder:
             self.known.clear()
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        parts = {p: self._parts(p) for p in pieces - self.known.keys()}
+        parts = {p: self._parts(p) for p in pieces.difference(self.known)}
         words = set(chain.from_iterable(parts.values()))
-        self.words |= self.rules.encode(words - self.words.keys() - self.special.keys()) | self.special
+        self.words |= self.rules.encode(words.difference(self.words, self.special)) | self.special
         for piece, words in parts.items():
             self.known[piece] = self.words[words[0]] if len(words) == 1 else b"".join([self.words[w] for w in words])
 

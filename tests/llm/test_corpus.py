@@ -56,6 +56,19 @@ def test_token_store_round_trip(spark, docs, rows, empty):
     assert token_shards.read_documents(token_shards.write_store(empty, spec), empty).isEmpty()
 
 
+def test_token_pieces_equal_whole_texts(monkeypatch):
+    """Made up for the test: white space of all kinds beside spaces, special tokens, and parts of a long text."""
+    monkeypatch.setattr(token_shards, "REMEMBERED", 500)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    rng, tokenizer, encoder = random.Random(1), Tokenizer.from_str(spec), token_shards.Encoder(spec)
+    units = [*"ab é漢.😀 \n\t\x85\x1c\xa0\u3000", "  ", "'s", "<|endoftext|>", " the", " word"]
+    texts = ["".join(rng.choices(units, k=rng.randint(0, 30))) for _ in range(5000)]
+    whole = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [x for i in range(0, len(texts), 99) for x in encoder.encode(texts[i : i + 99])] == whole
+    assert [b"".join(encoder.encode([part])[0] for part in token_shards.parts(text, 4)) for text in texts[:500]] == whole[:500]
+
+
 @pytest.mark.parametrize("block_words", [500_000, 60])
 def test_leaks(spark, docs, rows, empty, block_words):
     items = [(i, " ".join((rows[i][1] or "").split()[3:40]).upper()) for i in range(12)] + [(99, "A b"), (98, None), (None, "c d e"), (3, "...")]
