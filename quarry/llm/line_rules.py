@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import let
+from quarry.llm.frames import free_name, let
 
 GAP = r"[\x20\x09-\x0D]+"
 #: Three words in a row that are each said at least twice.
@@ -57,6 +57,8 @@ class LineRules:
     navigation_spacing: int = 30
     #: A line is boilerplate if phrases of site furniture hold at least this share of its characters.
     min_phrase_share: float = 0.25
+    #: The same for words said twice or more in a row.
+    min_stutter_share: float = 0.25
     #: A document is rejected if failing lines hold more than this share of its word characters.
     max_lost_share: float = 0.3
     min_words: int = 10
@@ -74,7 +76,9 @@ def line_fails(line: Column, rules: LineRules) -> Column:
     phrases = "(?i)" + "|".join(BOILERPLATE)
     rest = F.length(F.regexp_replace(line, phrases, ""))
     boilerplate = line.rlike(phrases) & (rest <= (1 - rules.min_phrase_share) * F.length(line))
-    return noisy | navigation | boilerplate | line.rlike(STUTTER)
+    unbroken = F.length(F.regexp_replace(line, STUTTER, ""))
+    stutter = line.rlike(STUTTER) & (unbroken <= (1 - rules.min_stutter_share) * F.length(line))
+    return noisy | navigation | boilerplate | stutter
 
 
 def _repeated_words(words: Column) -> Column:
@@ -133,18 +137,19 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
         F.array_join(F.filter(lines, lambda x: ~line_fails(x, rules)), "\n").alias("clean_text"),
     )
     m = let(measured, lambda x: x)
-    out = docs.withColumn("_measured", m)
-    w = F.col("_measured.words")
+    made = free_name(docs, "measured")
+    out = docs.withColumn(made, m)
+    measured, w = F.col(made), F.col(f"{made}.words")
     out = out.withColumns(
         {
             "n_words": w["n_words"],
             "word_chars": w["word_chars"],
-            "n_symbols": F.col("_measured.n_symbols"),
-            "n_dup_lines": F.col("_measured.n_dup_lines"),
+            "n_symbols": measured["n_symbols"],
+            "n_dup_lines": measured["n_dup_lines"],
             "n_repeat_words": w["n_repeat_words"],
-            "clean_text": F.col("_measured.clean_text"),
+            "clean_text": measured["clean_text"],
         }
     )
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))
     enough = letters(F.col("clean_text")) >= (1 - rules.max_lost_share) * F.col("word_chars")
-    return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough).drop("_measured")
+    return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough).drop(made)

@@ -75,8 +75,8 @@ class Encoder:
         return [self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:])) for pieces in split]
 
 
-def parts(text: str, size: int = PART) -> Iterator[str]:
-    """``text`` in parts of about ``size`` characters that are encoded like the whole."""
+def sections(text: str, size: int = PART) -> Iterator[str]:
+    """``text`` in sections of about ``size`` characters that are encoded like the whole."""
     start = 0
     while cut := _CUT.search(text, start + size):
         yield text[start : cut.start()]
@@ -185,9 +185,13 @@ def write_store(
             texts = batch.column("text")
             for a, b in chunks(text_buffers(texts)[1], PART):
                 some = texts[a:b].to_pylist()
-                for pieces in ([x] for x in encoder.encode(some)) if len(some) > 1 else [(encoder.encode([part])[0] for part in parts(some[0]))]:
-                    size = sum(map(payload.write, pieces)) + payload.write(end)
-                    sizes.append(size // 4)
+                if len(some) > 1:
+                    coded = ([ids] for ids in encoder.encode(some))
+                else:
+                    # A long text comes alone and is written a section at a time.
+                    coded = [(encoder.encode([section])[0] for section in sections(some[0]))]
+                for ids in coded:
+                    sizes.append((sum(map(payload.write, ids)) + payload.write(end)) // 4)
             keys.append(batch.select(["k1", "k2"]))
         if payload is None:
             return

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from quarry.llm.textbytes import chunks, pack, text_buffers
 
 #: Pieces between spaces, words and pairs of tokens that a task remembers, each.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 #: Bytes of short texts, or characters of a long one, that are split into pieces at a time.
 SLICE = 1_000_000
 

@@ -43,10 +43,11 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_token_store_round_trip(spark, docs, rows, empty):
+def test_token_store_round_trip(monkeypatch, spark, docs, rows, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = f.read()
     tokenizer = Tokenizer.from_str(spec)
+    monkeypatch.setattr(token_shards, "PART", 300)
     store = token_shards.write_store(docs, spec, shard_bytes=3000, keys_per_part=9)
     got = sorted(token_shards.read_documents(store, docs).collect(), key=lambda r: r["start"])
     ids = lambda t: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
@@ -66,7 +67,7 @@ def test_token_pieces_equal_whole_texts(monkeypatch):
     texts = ["".join(rng.choices(units, k=rng.randint(0, 30))) for _ in range(5000)]
     whole = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     assert [x for i in range(0, len(texts), 99) for x in encoder.encode(texts[i : i + 99])] == whole
-    assert [b"".join(encoder.encode([part])[0] for part in token_shards.parts(text, 4)) for text in texts[:500]] == whole[:500]
+    assert [b"".join(encoder.encode([part])[0] for part in token_shards.sections(text, 4)) for text in texts[:500]] == whole[:500]
 
 
 @pytest.mark.parametrize("block_words", [500_000, 60])
@@ -213,6 +214,10 @@ def test_line_rules_keep_long_lines_of_prose(spark):
     texts = [f"{sentence(rng, 200)} {phrase} {sentence(rng, 200)}" for phrase in ("read more", "privacy policy", "a | b | c | d")] + [quotes, inward]
     got = line_rules.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["kept"], r["clean_text"]) for r in got} == {i: (True, t) for i, t in enumerate(texts)}
+    # One stutter doesn't spoil an article; a line of little else goes.
+    laugh = f"{sentence(rng, 300)} ha ha ho ho hi hi {sentence(rng, 300)}"
+    got = line_rules.clean_lines(spark.createDataFrame([(laugh, "clash"), ("buy buy now now cheap cheap " * 3, "clash")], "text string, _measured string"))
+    assert [(r["kept"], r["clean_text"], r["_measured"]) for r in got.collect()] == [(True, laugh, "clash"), (False, "", "clash")]
     short = ["Click here to read more", "Home » News » Sport » Mail", "© Example. All rights reserved. Privacy policy"]
     assert {r["clean_text"] for r in line_rules.clean_lines(spark.createDataFrame([(t,) for t in short], "text string")).collect()} == {""}
 
