@@ -22,30 +22,44 @@ from quarry.llm.sharding import assign_shards, number_slots
 from quarry.tables import read_table
 
 
+def _set_apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with names that no operation uses for all columns but the ``needed`` ones."""
+    return docs.toDF(*[name if name in needed else f"given_{i}" for i, name in enumerate(docs.columns)])
+
+
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut bad lines out and drop documents that the quality rules reject."""
-    columns = docs.columns
-    kept = clean_lines(docs).where("kept").drop("text").withColumnRenamed("clean_text", "text")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    """Cut bad lines out and drop documents that the quality rules reject.
+
+    ``text`` and ``n_chars`` are made anew, and all other columns stay as
+    they are, whatever their names.  A null or empty text is rejected, and
+    repeated rows are judged alike.
+    """
+    plain = _set_apart(docs, "text")
+    judged = clean_lines(plain).where("kept")
+    made = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.select(*[made.get(name, F.col(given)).alias(name) for name, given in zip(docs.columns, plain.columns)])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    return keep_first(find_near_copies(docs)).select(*docs.columns)
+    """Keep one document of each class of near copies; repeated rows and equal texts are copies too."""
+    plain = _set_apart(docs, "doc_id", "text")
+    return keep_first(find_near_copies(plain)).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    return find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    """Drop documents that hold a benchmark passage; a null text holds none and stays."""
+    plain = _set_apart(docs, "doc_id", "text")
+    return find_leaks(plain, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*plain.columns).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their weights in the mixture."""
-    return mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources until the sources have their weights in the mixture; null is a source of its own."""
+    plain = _set_apart(docs, "doc_id", "source", "text")
+    return mix_sources(plain).select(*plain.columns).toDF(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard and a slot in it."""
+    """Give every row a shard and a slot in it; equal texts share a shard."""
     return number_slots(assign_shards(docs))
 
 

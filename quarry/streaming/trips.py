@@ -49,7 +49,11 @@ def trip_stream(spark: SparkSession, folder: str, schema: str, file_glob: str =
 def start_pickup_counts(
     trips: DataFrame, zones: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, every: str = "1 minute"
 ) -> StreamingQuery:
-    """Keep running pickup counts per zone; each batch rewrites the named snapshot.
+    """Keep running pickup counts per zone; each batch publishes a new version under ``result_path``.
+
+    A version counts once it is listed in ``<result_path>-finished``, so
+    readers always find a whole one.  A replayed batch that was published
+    before is skipped.  Earlier versions stay until the caller removes them.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs a micro-batch ``every`` interval.
@@ -57,17 +61,30 @@ def start_pickup_counts(
     counts = trips.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("total_trips"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= _newest_version(batch.sparkSession, result_path):
+            return
         names = zones.select(F.col("location_id").alias("pu_location_id"), "borough", "zone")
-        batch.join(names, "pu_location_id").write.mode("overwrite").parquet(result_path)
+        batch.join(names, "pu_location_id").write.mode("overwrite").parquet(f"{result_path}/version={batch_id}")
+        done = batch.sparkSession.createDataFrame([(batch_id,)], "version bigint")
+        done.coalesce(1).write.mode("append").parquet(f"{result_path}-finished")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
+def _newest_version(spark: SparkSession, result_path: str) -> int:
+    """The newest published version of the counts, or -1."""
+    try:
+        return spark.read.schema("version bigint").parquet(f"{result_path}-finished").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return -1
+
+
 def read_pickup_counts(spark: SparkSession, result_path: str) -> DataFrame:
     """The latest published pickup counts, busiest zone first."""
-    return spark.read.parquet(result_path).orderBy(F.desc("total_trips"), "pu_location_id")
+    newest = f"{result_path}/version={_newest_version(spark, result_path)}"
+    return spark.read.parquet(newest).orderBy(F.desc("total_trips"), "pu_location_id")
 
 
 def start_shareable_partials(

@@ -9,7 +9,9 @@ import pytest
 from quarry.jobs import films_export, films_format_export, rideshare_scaled, trip_streams, warehouse_transfer
 from quarry.scratch import fresh_name, fresh_path
 from quarry.sources import jdbc
-from quarry.tables import WORKFORCE_TABLES, read_table, table_path
+from quarry.sources.files import read_csv
+from quarry.streaming.trips import read_pickup_counts
+from quarry.tables import MOVIES_SCHEMA, WORKFORCE_TABLES, read_table, table_path
 from tests.oracle import duck_rows
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -64,6 +66,8 @@ def test_format_export_counts(spark, small):
     got = films_format_export.run(spark, source, f"{out}/tsv", f"{out}/pq", _derby(), "movies")
     n = read_table(spark, small, "movies").count()
     assert {r.format: r.rows for r in got.collect()} == {"tsv": n, "parquet": n, "jdbc": n}
+    movies, copy = read_table(spark, small, "movies"), read_csv(spark, f"{out}/tsv", MOVIES_SCHEMA, sep="\t")
+    assert movies.exceptAll(copy).isEmpty() and copy.exceptAll(movies).isEmpty()
 
 
 def test_warehouse_transfer_rerun_and_views(spark, small):
@@ -114,7 +118,7 @@ def test_trip_streams_job_catches_up_twice(spark, small):
     _, expected = duck_rows(
         """SELECT count(*) FROM taxi_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id""", small
     )
-    assert spark.read.parquet(f"{out}/counts").agg({"total_trips": "sum"}).first()[0] == expected[0][0]
+    assert read_pickup_counts(spark, f"{out}/counts").agg({"total_trips": "sum"}).first()[0] == expected[0][0]
     _, shareable = duck_rows(
         """SELECT count(*) FROM taxi_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id
            WHERE t.passenger_count < 3""",

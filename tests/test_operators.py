@@ -24,19 +24,20 @@ def test_parts_joined_to_their_assembly(spark):
     assert {(r.part, r.parent_part) for r in pairs.collect()} == {("wheel", "bike"), ("spoke", "wheel"), ("rim", "wheel"), ("bell", "bike")}
 
 
-def test_join_types_on_bands(spark):
-    # Invented bands and players: one band without players, one player with a dangling band id.
-    bands = spark.createDataFrame([(1, "North"), (2, "South"), (3, "East")], "id long, name string")
-    players = spark.createDataFrame(
-        [(10, "ann", 1), (11, "bo", 1), (12, "cy", 2), (13, "di", 9)], "id long, name string, band long"
-    )
-    on = players["band"] == bands["id"]
-    counts = {how: players.join(bands, on, how).count() for how in ("inner", "left", "right", "full", "left_semi", "left_anti")}
-    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5, "left_semi": 3, "left_anti": 1}
-    named = players.alias("p").join(bands.alias("b"), F.col("p.band") == F.col("b.id")).select(
-        F.col("p.name").alias("player"), F.col("b.name").alias("band")
-    )
-    assert sorted(tuple(r) for r in named.collect()) == [("ann", "North"), ("bo", "North"), ("cy", "South")]
+def test_nested_pairs_keep_unmatched_records_null(spark):
+    # Made up for the test: buses with the stop they wait at; one stop is empty, one bus is on a road without a stop.
+    buses = spark.createDataFrame([("B7", 3), ("B8", 3), ("B9", 40), ("B1", None)], "plate string, at int")
+    stops = spark.createDataFrame([(3, None), (5, "Harbour")], "number int, label string")
+
+    def pairs(how: str) -> set:
+        joined = nested_pair_join(buses, stops, "at", "number", how, "bus", "stop")
+        return {(r.bus and r.bus.plate, r.stop and r.stop.number) for r in joined.collect()}
+
+    waiting = {("B7", 3), ("B8", 3)}
+    assert pairs("inner") == waiting
+    assert pairs("left") == waiting | {("B9", None), ("B1", None)}
+    assert pairs("right") == waiting | {(None, 5)}
+    assert pairs("full") == pairs("left") | pairs("right")
 
 
 def test_keyword_forms_agree(spark):
