@@ -18,7 +18,7 @@ from quarry.llm.order_minhash import find_near_copies
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards, number_slots, text_size
 from quarry.llm.token_shards import read_documents, write_store
-from quarry.llm.trie_bpe import decode_ids, encode_words
+from quarry.llm.trie_bpe import round_trip
 from quarry.llm.word_runs import word_runs
 from quarry.tables import read_table
 
@@ -108,9 +108,9 @@ def encoded_words(spark: SparkSession, base: str) -> DataFrame:
     """Each document's tokens in a vocabulary of words, and the text they are decoded to."""
     with open(_vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
-    docs = read_table(spark, base, "documents").select("doc_id", encode_words(F.col("text"), tokenizer).alias("ids"))
-    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_ids(F.col("ids"), tokenizer), 256).alias("decoded_sha256")
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *digests)
+    docs = read_table(spark, base, "documents").select("doc_id", round_trip(F.col("text"), tokenizer).alias("coded"))
+    digests = F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256")
+    return docs.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), *digests)
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A store is a folder-like set of files with two tables that name them:
 
 * A payload file holds the ids of consecutive documents as little-endian
-  unsigned 32-bit integers, then the number of ids of each document as
+  unsigned integers, of 16 bits if all ids of the vocabulary fit and of 32
+  otherwise, then the number of ids of each document as
   unsigned 32-bit integers.  Documents are in ascending key order over all
   shards.
 * An index file holds a minimal perfect hash over its part of the keys: levels
@@ -148,6 +149,8 @@ class TokenStore:
     #: part and file of each index file.
     index: DataFrame
     parts: int
+    #: How payload files hold an id.
+    id_type: str
 
 
 def write_store(
@@ -167,6 +170,8 @@ def write_store(
     they fill several shards.
     """
     folder = fresh_path(docs.sparkSession, "tokens")
+    ids_in_use = Tokenizer.from_str(tokenizer).get_vocab().values()
+    id_type = "<u2" if max(*ids_in_use, end_id) < 1 << 16 else "<u4"
     body = F.coalesce(F.col(text), F.lit(""))
     size, rows = docs.agg(F.sum(F.octet_length(text)), F.count(F.lit(1))).first()
     k1, k2 = key_hashes(F.col(key))
@@ -180,6 +185,7 @@ def write_store(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, sizes = Encoder(tokenizer), [], []
         end, name, payload = pack([end_id]), f"ids-{uuid.uuid4().hex}", None
+        stored = lambda ids: np.frombuffer(ids, "<u4").astype(id_type).tobytes()
         for batch in batches:
             payload = payload or _create(folder, name)
             texts = batch.column("text")
@@ -191,7 +197,7 @@ def write_store(
                     # A long text comes alone and is written a section at a time.
                     coded = [(encoder.encode([section])[0] for section in sections(some[0]))]
                 for ids in coded:
-                    sizes.append((sum(map(payload.write, ids)) + payload.write(end)) // 4)
+                    sizes.append(sum(payload.write(stored(x)) for x in chain(ids, [end])) // np.dtype(id_type).itemsize)
             keys.append(batch.select(["k1", "k2"]))
         if payload is None:
             return
@@ -231,7 +237,7 @@ def write_store(
         return pd.DataFrame({"part": keys["part"].iloc[:1], "file": [name]})
 
     index = written(entries.groupBy("part").applyInPandas(build, "part long, file string"), "token-index")
-    return TokenStore(folder, written(shards, "token-shards"), index, parts)
+    return TokenStore(folder, written(shards, "token-shards"), index, parts, id_type)
 
 
 def read_documents(store: TokenStore, keys: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -242,7 +248,8 @@ def read_documents(store: TokenStore, keys: DataFrame, key: str = "doc_id") -> D
     A key with several documents gives a row for each; an unknown key gives
     none.  Repeated keys are looked up once.
     """
-    folder, kind = store.folder, dict(keys.dtypes)[key]
+    folder, id_type, kind = store.folder, store.id_type, dict(keys.dtypes)[key]
+    width = np.dtype(id_type).itemsize
     # One short line per payload file.
     shards = store.shards.orderBy("shard").toPandas()
     k1, k2 = key_hashes(F.col("key"))
@@ -277,10 +284,11 @@ def read_documents(store: TokenStore, keys: DataFrame, key: str = "doc_id") -> D
         out = []
         with _open(folder, shard["file"]) as f:
             for key, row, offset, count in rows.sort_values("offset")[["key", "row", "offset", "rows"]].itertuples(index=False):
-                f.seek(4 * int(shard["tokens"] + row))
+                f.seek(width * int(shard["tokens"]) + 4 * int(row))
                 for n in np.frombuffer(f.read(4 * int(count)), "<u4").tolist():
-                    f.seek(4 * int(offset))
-                    out.append((key, int(shard["start"] + offset), n, f.read(4 * n)))
+                    f.seek(width * int(offset))
+                    ids = np.frombuffer(f.read(width * n), id_type).astype("<u4").tobytes()
+                    out.append((key, int(shard["start"] + offset), n, ids))
                     offset += n
         return pd.DataFrame(out, columns=["key", "start", "n_tokens", "ids"])
 

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from quarry.llm.textbytes import chunks, pack, text_buffers
 
 #: Pieces between spaces, words and pairs of tokens that a task remembers, each.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 #: Bytes of short texts, or characters of a long one, that are split into pieces at a time.
 SLICE = 1_000_000
 
@@ -156,7 +156,8 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         spec = json.loads(tokenizer)
         self.rules = MergeRules(spec["model"])
-        library = Tokenizer.from_str(tokenizer)
+        # The library only splits texts here, which takes no vocabulary.
+        library = Tokenizer.from_str(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self.normal: Callable[[str], str] = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         #: Special tokens stand for themselves wherever a text holds them.
@@ -197,6 +198,14 @@ class WordEncoder:
         self._learn(set(chain.from_iterable(split)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
+    def encode_array(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null one is empty, and a long one is encoded in parts."""
+        ids: list[bytes] = []
+        for a, b in chunks(text_buffers(texts)[1], SLICE):
+            some = [text or "" for text in texts[a:b].to_pylist()]
+            ids += self.encode(some) if len(some) > 1 else [b"".join(x for part in slices(some[0]) for x in self.encode([part]))]
+        return ids
+
 
 def slices(text: str) -> Iterator[str]:
     """``text`` in parts of some length, cut at spaces."""
@@ -222,25 +231,39 @@ def encode_words(text: Column, tokenizer: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer)
         for texts in batches:
-            offsets = text_buffers(texts)[1]
-            ids: list[bytes] = []
-            for a, b in chunks(offsets, SLICE):
-                some = [text or "" for text in texts[a:b].to_pylist()]
-                ids += encoder.encode(some) if len(some) > 1 else [b"".join(x for part in slices(some[0]) for x in encoder.encode([part]))]
-            yield pa.array(ids, pa.binary())
+            yield pa.array(encoder.encode_array(texts), pa.binary())
 
     return encode(text)
 
 
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """``ids`` as from :func:`encode_words` and ``decoded`` as :func:`decode_ids` gives it for them, in one pass."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decode = WordEncoder(tokenizer), decoder(tokenizer)
+        for texts in batches:
+            ids = encoder.encode_array(texts)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decode, ids), pa.string())], ["ids", "decoded"])
+
+    return recode(text)
+
+
+def decoder(tokenizer: str) -> Callable[[bytes], str]:
+    """What turns packed ids into the text that the tokenizers library decodes them to."""
+    library = Tokenizer.from_str(tokenizer)
+    tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
+    join = library.decoder.decode if library.decoder else " ".join
+    return lambda ids: join([tokens[i] for i in np.frombuffer(ids, "<u4")])
+
+
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The text that the tokenizers library decodes ``ids`` to, special tokens included; null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = Tokenizer.from_str(tokenizer)
-        tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
-        join = library.decoder.decode if library.decoder else " ".join
+        spell = decoder(tokenizer)
         for batch in batches:
-            yield pa.array([join([tokens[i] for i in np.frombuffer(x or b"", "<u4")]) for x in batch.to_pylist()], pa.string())
+            yield pa.array([spell(ids or b"") for ids in batch.to_pylist()], pa.string())
 
     return decode(ids)

@@ -36,6 +36,8 @@ def test_ids_and_text_equal_the_library(spark, spec, monkeypatch):
     coded = docs.withColumn("coded", trie_bpe.encode_words(F.col("text"), spec))
     got = coded.withColumn("back", trie_bpe.decode_ids(F.col("coded"), spec)).orderBy("doc_id").collect()
     assert [(bytes(r.coded), r.back) for r in got] == expected(Tokenizer.from_str(spec), texts)
+    both = docs.select("doc_id", trie_bpe.round_trip(F.col("text"), spec).alias("both")).orderBy("doc_id").select("both.*").collect()
+    assert [(r.ids, r.decoded) for r in both] == [(r.coded, r.back) for r in got]
     assert coded.limit(0).isEmpty()
     assert spark.createDataFrame([(None,)], "ids binary").select(trie_bpe.decode_ids(F.col("ids"), spec)).first()[0] == ""
 
