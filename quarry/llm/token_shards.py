@@ -19,6 +19,7 @@ belong to the store, so a task that runs twice does no harm.
 from __future__ import annotations
 
 import io
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -35,45 +37,71 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.frames import written
-from quarry.llm.textbytes import chunks, mix, pack, text_buffers
+from quarry.llm.textbytes import chunks, mix, text_buffers
 from quarry.scratch import fresh_path
 
 #: Where a text can be cut without changing its tokens: at a space between two other characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces between cuts whose ids a task remembers.
-REMEMBERED = 600_000
+_WHITE = r"[\t-\r\x1c-\x1f\x{85}\pZ]"
+#: A text with a space where it can't be cut: at its start, its end or beside other white space.
+_UNCUT_SPACE = f"^ | $| {_WHITE}|{_WHITE} "
+#: A piece whose tokens depend on what stands beside it, or with a space inside.
+_LONE = f"^{_WHITE}|{_WHITE}$| "
 #: Bytes of short texts, or characters of a long one, that are encoded at a time.
-PART = 1_000_000
+PART = 8_000_000
+#: Pieces between cuts that are handed to the tokenizer at a time.
+PIECES = 10_000
+#: Documents that start within this many ids of a shard are read together.
+IDS_PER_READ = 4_000_000
 
 
 class Encoder:
-    """Encodes texts, each distinct piece between cuts only once.
+    """Encodes texts with a byte-level tokenizer.
 
-    A byte-level tokenizer never joins a token across a space that follows
-    another character, so a text's ids are those of its pieces in a row.
+    Such a tokenizer never joins a token across a space that follows another
+    character, so a text's ids are those of its pieces in a row, and each
+    distinct piece is encoded once.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        # The first piece of a text has no space before it.
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        if len(known) + len(pieces) > REMEMBERED:
-            known.clear()
-        new = list(pieces.difference(known))
-        ids = self.tokenizer.encode_batch_fast([before + piece for piece in new], add_special_tokens=False)
-        known.update((piece, pack(found.ids)) for piece, found in zip(new, ids))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split(" ") for text in texts]
-        if any(not piece or piece[0].isspace() or piece[-1].isspace() for piece in set(chain.from_iterable(split))):
-            split = [_CUT.split(text) for text in texts]
-        self._learn(self.first, {pieces[0] for pieces in split}, "")
-        self._learn(self.later, {piece for pieces in split for piece in pieces[1:]}, " ")
-        return [self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:])) for pieces in split]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def _encode_alone(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces after a space; as none has a space inside, each space begins a piece."""
+        text = " " + pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), " ")[0].as_py()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and how many belong to each text."""
+        split, uncut = pc.split_pattern(texts, " "), pc.match_substring_regex(texts, _UNCUT_SPACE)
+        if pc.any(uncut).as_py():
+            other = pa.array(map(_CUT.split, texts.filter(uncut).to_pylist()), split.type)
+            order = np.argsort(uncut.to_numpy(zero_copy_only=False), kind="stable")
+            split = pa.concat_arrays([split.filter(pc.invert(uncut)), other]).take(pa.array(np.argsort(order)))
+        pieces = split.flatten().dictionary_encode()
+        starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        numbers = pieces.indices.to_numpy().astype(np.int64)
+        first = pieces.dictionary.take(pa.array(numbers[starts]))
+        lone = pc.match_substring_regex(pieces.dictionary, _LONE)
+        joined, alone = pieces.dictionary.filter(pc.invert(lone)), pieces.dictionary.filter(lone)
+        # Pieces are encoded in this order; the first piece of a text has no space before it.
+        coded = [self._encode_joined(joined[i : i + PIECES]) for i in range(0, len(joined), PIECES)]
+        coded += [self._encode_alone([" " + piece for piece in alone.to_pylist()]), self._encode_alone(first.to_pylist())]
+        numbers = np.argsort(np.argsort(lone.to_numpy(zero_copy_only=False), kind="stable"))[numbers]
+        numbers[starts] = len(lone) + np.arange(len(texts))
+        ids, sizes = (np.concatenate(x) for x in zip(*coded))
+        counts = sizes[numbers]
+        shift = (np.cumsum(sizes) - sizes)[numbers] - (np.cumsum(counts) - counts)
+        return ids[np.arange(counts.sum()) + np.repeat(shift, counts)], np.add.reduceat(counts, starts)
 
 
 def sections(text: str, size: int = PART) -> Iterator[str]:
@@ -182,38 +210,45 @@ def write_store(
         .sortWithinPartitions(*order)
     )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer starts no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, keys, sizes = Encoder(tokenizer), [], []
-        end, name, payload = pack([end_id]), f"ids-{uuid.uuid4().hex}", None
-        stored = lambda ids: np.frombuffer(ids, "<u4").astype(id_type).tobytes()
+        name, payload = f"ids-{uuid.uuid4().hex}", None
         for batch in batches:
             payload = payload or _create(folder, name)
             texts = batch.column("text")
             for a, b in chunks(text_buffers(texts)[1], PART):
-                some = texts[a:b].to_pylist()
-                if len(some) > 1:
-                    coded = ([ids] for ids in encoder.encode(some))
-                else:
-                    # A long text comes alone and is written a section at a time.
-                    coded = [(encoder.encode([section])[0] for section in sections(some[0]))]
-                for ids in coded:
-                    sizes.append(sum(payload.write(stored(x)) for x in chain(ids, [end])) // np.dtype(id_type).itemsize)
-            keys.append(batch.select(["k1", "k2"]))
+                if b - a > 1:
+                    ids, counts = encoder.encode(texts[a:b])
+                    payload.write(np.insert(ids, np.cumsum(counts), end_id).astype(id_type).tobytes())
+                    sizes.append(counts + 1)
+                    continue
+                # A long text comes alone and is written a section at a time.
+                count = 1
+                for section in sections(texts[a].as_py()):
+                    ids, _ = encoder.encode(pa.array([section]))
+                    payload.write(ids.astype(id_type).tobytes())
+                    count += len(ids)
+                payload.write(np.array([end_id], id_type).tobytes())
+                sizes.append([count])
+            # Copies, as the columns of a batch would keep its texts in memory.
+            keys.append([batch.column(c).to_numpy().copy() for c in ("k1", "k2")])
         if payload is None:
             return
-        counts = np.array(sizes, np.int64)
+        counts = np.concatenate(sizes).astype(np.int64)
         payload.write(counts.astype("<u4").tobytes())
         payload.close()
         offsets = np.cumsum(counts) - counts
         done = 0
-        for batch in keys:
-            n = batch.num_rows
+        for hashes in keys:
+            n = len(hashes[0])
             added = [np.full(n, TaskContext.get().partitionId()), np.arange(done, done + n), offsets[done : done + n], counts[done : done + n]]
-            columns = [*batch.columns, *(pa.array(x, pa.int64()) for x in added), pa.array([name] * n, pa.string())]
+            columns = [*(pa.array(x, pa.int64()) for x in [*hashes, *added]), pa.array([name] * n, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["k1", "k2", "shard", "row", "offset", "tokens", "file"])
             done += n
 
-    placed = written(sorted_docs.mapInArrow(encode, "k1 long, k2 long, shard long, row long, offset long, tokens long, file string"), "token-rows")
+    placed = written(sorted_docs.mapInArrow(store, "k1 long, k2 long, shard long, row long, offset long, tokens long, file string"), "token-rows")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = placed.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("rows"), F.sum("tokens").alias("tokens"))
     shards = shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -293,5 +328,6 @@ def read_documents(store: TokenStore, keys: DataFrame, key: str = "doc_id") -> D
         return pd.DataFrame(out, columns=["key", "start", "n_tokens", "ids"])
 
     # Keys travel as text, as pandas would turn integers beside a null into floats.
-    documents = places.groupBy("shard").applyInPandas(read, "key string, start long, n_tokens long, ids binary")
+    stretch = F.floor(F.col("offset") / IDS_PER_READ).alias("stretch")
+    documents = places.groupBy("shard", stretch).applyInPandas(read, "key string, start long, n_tokens long, ids binary")
     return documents.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)

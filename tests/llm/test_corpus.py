@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,15 +60,21 @@ def test_token_store_round_trip(monkeypatch, spark, docs, rows, empty):
 
 def test_token_pieces_equal_whole_texts(monkeypatch):
     """Made up for the test: white space of all kinds beside spaces, special tokens, and parts of a long text."""
-    monkeypatch.setattr(token_shards, "REMEMBERED", 500)
+    monkeypatch.setattr(token_shards, "PIECES", 500)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = f.read()
     rng, tokenizer, encoder = random.Random(1), Tokenizer.from_str(spec), token_shards.Encoder(spec)
     units = [*"ab é漢.😀 \n\t\x85\x1c\xa0\u3000", "  ", "'s", "<|endoftext|>", " the", " word"]
     texts = ["".join(rng.choices(units, k=rng.randint(0, 30))) for _ in range(5000)]
-    whole = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    assert [x for i in range(0, len(texts), 99) for x in encoder.encode(texts[i : i + 99])] == whole
-    assert [b"".join(encoder.encode([part])[0] for part in token_shards.sections(text, 4)) for text in texts[:500]] == whole[:500]
+    texts += [" ".join(rng.choices(units[:6], k=9)) for _ in range(500)]
+    whole = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    got = []
+    for i in range(0, len(texts), 99):
+        ids, counts = encoder.encode(pa.array(texts)[i : i + 99])
+        got += [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert got == whole
+    parts = lambda text: [i for part in token_shards.sections(text, 4) for i in encoder.encode(pa.array([part]))[0].tolist()]
+    assert [parts(text) for text in texts[:500]] == whole[:500]
 
 
 @pytest.mark.parametrize("block_words", [500_000, 60])
