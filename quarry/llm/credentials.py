@@ -36,6 +36,8 @@ SECRET_PARTS = ("assign", "hex", "key")
 WEAK_KINDS = ("key", "identifier", "endpoint")
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+#: Matches of one text whose spans are gathered together.
+BLOCK = 200
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -48,7 +50,7 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     def place(found: Column) -> Column:
         gaps = F.split(text, pattern, -1)
         steps = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        start = lambda at: F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans"))
         value = lambda s: F.length(F.regexp_extract(s["hit"], pattern, 2)) >= MIN_ASSIGNED if kind == "assign" else F.lit(True)
 
         def add(state: Column, s: Column) -> Column:
@@ -57,7 +59,12 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
             span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
             return F.struct(end.alias("at"), F.when(value(s), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-        return F.aggregate(steps, start, add, lambda state: state["spans"])
+        # Appending copies a list, so spans are gathered block by block: time grows in step with their number.
+        blocks = let(steps, lambda s: F.transform(F.sequence(F.lit(0), F.floor(F.size(s) / BLOCK)), lambda b: F.slice(s, (b * BLOCK + 1).cast("int"), BLOCK)))
+        together = lambda state, done: F.struct(done["at"].alias("at"), F.array_append(state["parts"], done["spans"]).alias("parts"))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+        gather = lambda state, block: let(F.aggregate(block, start(state["at"]), add), lambda done: together(state, done))
+        return F.aggregate(blocks, first, gather, lambda state: F.flatten(state["parts"]))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
