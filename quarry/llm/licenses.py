@@ -4,8 +4,10 @@ A logistic regression over hashed one- and two-word sequences tells licence
 families from ordinary text.  It learns from the notices below, whole and in
 pieces, against a bounded sample of the corpus itself.  How sure it has to be
 is set on the scores of the whole corpus, so that almost no ordinary sentence
-passes; what reads like a notice doesn't count as ordinary.  A prediction counts only if the sentence also shares most of
-its word pairs with a notice of the predicted family.
+passes; what reads like a notice doesn't count as ordinary.  A prediction
+counts only if the sentence also shares most of its word pairs with a notice of
+the predicted family, one of which no other family has.  So a licence that is
+not listed here stays unnamed.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ NOTICES = {
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "You can redistribute it under the terms of the GNU Lesser General Public License.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
     ),
     "bsd": (
@@ -81,9 +84,16 @@ MIN_OVERLAP = 0.6
 MIN_PROBABILITY = 0.5
 
 
+#: Comment marks at the start of a line.
+COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--)[ \t]*"
+#: Line breaks within a sentence: the next line goes on in lower case, or a name of capitalised words goes on.
+WRAP = r"(?<=[^\s.!?:])[ \t]*\n(?=[a-z(])|(?<=\b[A-Z][a-z]{1,20})[ \t]*\n(?=[A-Z][a-z])"
+
+
 def _sentences(text: Column) -> Column:
-    """Lines cut at sentence ends, without those that have no letter."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\n+|(?<=[.!?])[ \t]+(?=[A-Z])"), lambda s: s.rlike("[A-Za-z]"))
+    """Sentences and unwrapped lines without comment marks; those that have no letter are left out."""
+    unwrapped = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), COMMENT, ""), WRAP, " ")
+    return F.filter(F.split(unwrapped, r"\n+|(?<=[.!?])[ \t]+(?=[A-Z])"), lambda s: s.rlike("[A-Za-z]"))
 
 
 def _words(sentence: Column) -> Column:
@@ -99,14 +109,24 @@ def _featured(df: DataFrame) -> DataFrame:
     return df.withColumn("words", _words(F.col("sentence"))).withColumn("terms", F.concat("words", _pairs(F.col("words"))))
 
 
+def _notice_pairs(family: str) -> list[list[str]]:
+    """The distinct word pairs of each notice of ``family``."""
+    words = ["".join(c if c.isalnum() else " " for c in notice.lower()).split() for notice in NOTICES[family]]
+    return [list(dict.fromkeys(f"{a} {b}" for a, b in zip(w, w[1:]))) for w in words]
+
+
 def _overlap(family: str) -> Column:
     """Largest share of word pairs that the sentence has in common with a notice of ``family``."""
-    shares = []
-    for notice in NOTICES[family]:
-        w = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
-        pairs = F.array(*[F.lit(f"{a} {b}") for a, b in dict.fromkeys(zip(w, w[1:]))])
-        shares.append(let(_pairs(F.col("words")), lambda p: F.size(F.array_intersect(p, pairs)) / F.greatest(F.least(F.size(p), F.size(pairs)), F.lit(3))))
-    return F.greatest(*shares) if len(shares) > 1 else shares[0]
+    listed = lambda pairs: F.array(*map(F.lit, pairs))
+    share = lambda p, pairs: F.size(F.array_intersect(p, listed(pairs))) / F.greatest(F.least(F.size(p), F.lit(len(pairs))), F.lit(3))
+    return let(_pairs(F.col("words")), lambda p: F.array_max(F.array(*[share(p, pairs) for pairs in _notice_pairs(family)])))
+
+
+def _told_apart(family: str) -> Column:
+    """Whether the sentence has a word pair that only notices of ``family`` have."""
+    others = {pair for f in NOTICES if f != family for pairs in _notice_pairs(f) for pair in pairs}
+    own = sorted({pair for pairs in _notice_pairs(family) for pair in pairs} - others)
+    return F.arrays_overlap(_pairs(F.col("words")), F.array(*map(F.lit, own)))
 
 
 def _like_notice() -> Column:
@@ -120,7 +140,10 @@ def train(spark: SparkSession, docs: DataFrame, text: str = "text") -> PipelineM
     # Pieces of notices teach the model to know them by any part; whole notices weigh more.
     pieces = [(f, " ".join(w[i : i + 6])) for f, n in notices for w in [n.split()] for i in range(0, max(1, len(w) - 5), 2)]
     known = spark.createDataFrame([(f, s, 1.0) for f, s in pieces] + [(f, s, 5.0) for f, s in notices], "label int, sentence string, weight double")
-    sample = docs.select(F.xxhash64(text).alias("h"), F.col(text).alias("text")).orderBy("h").limit(SAMPLE_DOCUMENTS)
+    # Only hashes are sorted; the texts of the lowest ones stay where they are.
+    hashed = docs.select(F.xxhash64(text).alias("h"), F.col(text).alias("text"))
+    last = hashed.select("h").distinct().orderBy("h").limit(SAMPLE_DOCUMENTS).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last))
     other = sample.select("h", F.explode(_sentences(F.col("text"))).alias("sentence"))
     other = written(_featured(other.distinct()).where(~_like_notice()), "license-sample")
     learn = other.select(F.lit(0).alias("label"), "terms", F.lit(0.2).alias("weight"))
@@ -133,16 +156,16 @@ def train(spark: SparkSession, docs: DataFrame, text: str = "text") -> PipelineM
 def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence sentence: the document's id, ``sentence_no``, ``family``, ``probability``, ``overlap`` and ``sentence``.
 
-    Sentences count from 0 within their document.  A sentence without a known
-    family gives no row, and neither does a null text.  Rows with a repeated
-    id each give their own.
+    Sentences count from 0 within their document; one that is wrapped over
+    several lines counts once.  A sentence without a known family gives no row,
+    and neither does a null text.  Rows with a repeated id each give their own.
     """
     model = train(docs.sparkSession, docs, text)
     each = docs.select(F.col(id).alias("doc"), F.posexplode(_sentences(F.col(text))).alias("sentence_no", "sentence"))
     scored = model.transform(_featured(each)).withColumn("p", vector_to_array("probability"))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    scored = scored.withColumn("family", family).withColumn("score", 1 - F.col("p")[0])
-    overlap = F.coalesce(*[F.when(F.col("family") == f, _overlap(f)) for f in NOTICES])
+    scored = scored.withColumn("family", family).withColumn("score", F.array_max(F.slice("p", 2, len(NOTICES))))
+    overlap = F.coalesce(*[F.when((F.col("family") == f) & _told_apart(f), _overlap(f)) for f in NOTICES])
     hit = F.struct("doc", "sentence_no", "family", F.array_max("p").alias("probability"), overlap.alias("overlap"), "sentence")
     # Lower scores can't raise the limit above its least value, so their sentences needn't be held against the notices.
     possible = F.col("score") >= MIN_PROBABILITY

@@ -111,6 +111,27 @@ def test_secrets_link_only_complements(spark, empty):
     assert credentials.find_secrets(empty).isEmpty()
 
 
+def test_plain_secrets_equal_single_matches(spark):
+    """Made up for the test: random pieces of credentials, and one text with very many of them."""
+    rng = random.Random(14)
+    units = ["token", "Api_Key", "password", '"', "'", " ", ": ", "=", "é", "😀", "AKIA", "A1B2C3D4", "0123456789abcdef", "q1w2e3", "\n", "secret=", "-"]
+    texts = ["".join(rng.choices(units, k=rng.randint(0, 60))) for _ in range(400)] + [None, ""]
+    texts.append(" ".join(f"{i:032x} token=abc{i:05d}" for i in range(20_000)))
+    patterns = {
+        "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"AKIA[A-Z0-9]+",
+        "hex": r"[0-9a-f]+",
+    }
+    enough = {"assign": lambda m: len(m[2]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: len(m[0]) >= 24}
+
+    def spans(text: str) -> str:
+        found = [(m.start(), i, kind, m.end()) for i, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text) if enough[kind](m)]
+        return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+    got = credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["base_spans"] for r in got} == {i: spans(t or "") for i, t in enumerate(texts)}
+
+
 def test_secrets_link_long_parts_wherever_they_stand(spark):
     # Addresses and keys here are made up for the test.
     key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzzEXAMPLEK"
@@ -142,6 +163,25 @@ def test_licenses_in_source_headers(spark):
     assert {(r["doc_id"], r["family"]) for r in got} == {(i, family(i)) for i in range(240) if family(i)}
 
 
+def test_licenses_wrapped_and_unknown(spark):
+    """Files made up for the test: a header wrapped in a comment, and licences that have no family here."""
+    rng = random.Random(13)
+    lesser = """/*
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ */
+"""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
+    heads = [lesser, "// SPDX-License-Identifier: ISC\n", "Released under the ISC License.\n", apache, "// SPDX-License-Identifier: MIT\n"]
+    made = [(i, f"{heads[i] if i < len(heads) else ''}{sentence(rng, 30)}.") for i in range(60)]
+    got = licenses.find_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in got) == [(0, "lgpl"), (3, "apache"), (4, "mit")]
+
+
 def test_repeats(docs, rows, empty):
     blobs = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(b[i : i + 200] for _, b in blobs for i in range(len(b) - 199))
