@@ -87,7 +87,7 @@ MIN_PROBABILITY = 0.5
 #: Comment marks at the start of a line.
 COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--)[ \t]*"
 #: Line breaks within a sentence: the next line goes on in lower case, or a name of capitalised words goes on.
-WRAP = r"(?<=[^\s.!?:])[ \t]*\n(?=[a-z(])|(?<=\b[A-Z][a-z]{1,20})[ \t]*\n(?=[A-Z][a-z])"
+WRAP = r"\n(?:(?=[a-z(])(?<=[^\s.!?:][ \t]{0,8}\n)|(?=[A-Z][a-z])(?<=\b[A-Z][a-z]{1,20}\n))"
 
 
 def _sentences(text: Column) -> Column:
