@@ -9,7 +9,7 @@ whole Arrow batches between the JVM and the Python worker, never single rows
 * :func:`series_aggregate` - a Series -> scalar aggregate for bounded groups
 * :func:`ordered_aggregate` - the same over values in the order of another column
 * :func:`map_batches` - a batch function that may change the row count
-* :func:`apply_per_group` - a function over each group of rows
+* :func:`apply_per_group` - a function over each group of rows, given as a DataFrame or (:func:`over_arrays`) as arrays
 * :func:`exact_median` - a per-group function over a pre-aggregated histogram
 
 A group handed to a per-group function is held in one Python worker, so the
@@ -21,13 +21,14 @@ pattern for a key that may hold a third of the rows: aggregate to
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import Tuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,18 +93,62 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema or df.schema)
 
 
+def over_arrays(fn: Callable[[dict[str, np.ndarray]], Iterable[tuple]]) -> Callable[[dict[str, np.ndarray]], Iterable[tuple]]:
+    """Mark a function for :func:`apply_per_group` that takes a group as arrays by column name and yields rows as tuples.
+
+    Building a DataFrame for every group takes most of the time where groups
+    are small; such a function gets slices of whole batches instead.  As in
+    :func:`map_batches`, whole numbers arrive as floats in a batch that holds
+    a NULL among them.
+    """
+    fn.over_arrays = True
+    return fn
+
+
 def apply_per_group(
     df: DataFrame,
     keys: list[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame] | Callable[[dict[str, np.ndarray]], Iterable[tuple]],
     schema: StructType | str,
 ) -> DataFrame:
     """Run ``fn`` over each group of rows and union whatever rows it returns.
 
-    A whole group is handed to one Python worker, so reduce large groups
-    with built-in aggregates first.
+    ``fn`` maps a DataFrame to a DataFrame, or is marked :func:`over_arrays`,
+    which suits very many small groups.  A whole group is handed to one Python
+    worker, so reduce large groups with built-in aggregates first.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    if not getattr(fn, "over_arrays", False):
+        return df.groupBy(*keys).applyInPandas(fn, schema)
+    names = df.columns
+    starts_group = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1))) == 1
+
+    def results(columns: list[np.ndarray], bounds: list[int]) -> Iterator[pd.DataFrame]:
+        found = [row for start, end in pairwise(bounds) for row in fn({name: c[start:end] for name, c in zip(names, columns)})]
+        if found:
+            yield pd.DataFrame(found, dtype=object)
+
+    def joined(parts: list[list[np.ndarray]]) -> Iterator[pd.DataFrame]:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        return results(columns, [0, len(columns[0])])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[list[np.ndarray]] = []  # parts of the last group so far, which the next batch may continue
+        for batch in batches:
+            *columns, first = (batch.iloc[:, i].to_numpy() for i in range(len(names) + 1))
+            starts = np.flatnonzero(first).tolist()
+            ends = starts[0] if starts else len(batch)
+            if ends:
+                pending.append([c[:ends] for c in columns])
+            if starts:
+                if pending:
+                    yield from joined(pending)
+                yield from results(columns, starts)
+                pending = [[c[starts[-1] :] for c in columns]]
+        if pending:
+            yield from joined(pending)
+
+    # The window leaves the rows of each group together, in one partition.
+    return df.select("*", starts_group.alias("_" + max(names, key=len))).mapInPandas(run, schema)
 
 
 def weighted_median(values: np.ndarray, counts: np.ndarray) -> float | None:

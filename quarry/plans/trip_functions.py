@@ -6,13 +6,15 @@ that run them live in :mod:`quarry.functions.vectorized`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import nearest_bucket
-from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches, weighted_median
+from quarry.functions.vectorized import apply_per_group, exact_median, iterator_udf, map_batches, over_arrays, weighted_median
 
 
 def per_mile(batch: tuple[pd.Series, pd.Series]) -> pd.Series:
@@ -72,23 +74,23 @@ SLOT_SUMMARY_SCHEMA = (
 )
 
 
-def summarize_slot(pdf: pd.DataFrame) -> pd.DataFrame:
+@over_arrays
+def summarize_slot(group: dict[str, np.ndarray]) -> Iterator[tuple]:
     """One summary row for a (zone, five-minute slot) group, given its distinct fares with their counts.
 
     ``pairs`` is how many two-trip shares the group could form.
     """
-    known = pdf[pdf["total_amount"].notna()]
-    trips = int(pdf["trips"].sum())
-    return pd.DataFrame(
-        {
-            "pu_location_id": [pdf["pu_location_id"].iloc[0]],
-            "slot": [pdf["slot"].iloc[0]],
-            "trips": [trips],
-            "pairs": [trips // 2],
-            "first_pickup": [pdf["first_pickup"].min()],
-            "last_pickup": [pdf["last_pickup"].max()],
-            "median_fare": [weighted_median(known["total_amount"].to_numpy(dtype="float64"), known["trips"].to_numpy(dtype="int64"))],
-        }
+    fares, counts = group["total_amount"], group["trips"]
+    known = ~np.isnan(fares)
+    trips = int(counts.sum())
+    yield (
+        group["pu_location_id"][0],
+        group["slot"][0],
+        trips,
+        trips // 2,
+        pd.Timestamp(group["first_pickup"].min()),
+        pd.Timestamp(group["last_pickup"].max()),
+        weighted_median(fares[known], counts[known]),
     )
 
 

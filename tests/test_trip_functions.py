@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.vectorized import weighted_median, iterator_udf
+from quarry.functions.vectorized import apply_per_group, iterator_udf, over_arrays, weighted_median
 from quarry.plans import trip_functions as tf
 from quarry.plans import trips
 from quarry.tables import read_table
@@ -87,6 +87,38 @@ def test_one_very_large_group(spark):
     assert (row.trips, row.pairs, row.median_fare) == (300_000, 150_000, 2.0)
 
 
+def test_groups_as_arrays(spark):
+    """A function over arrays gets every group whole, also one without a key and those that span batches."""
+    # Made up for the test: 40,000 groups of one row, one group of 30,000 and one of 25,000 without a key.
+    rows = spark.range(95_000).select(
+        F.when(F.col("id") < 40_000, F.col("id")).when(F.col("id") < 70_000, F.lit(-1)).alias("k"), F.lit(2).alias("n")
+    )
+
+    @over_arrays
+    def tally(group):
+        yield None if pd.isna(group["k"][0]) else int(group["k"][0]), int(group["n"].sum())
+
+    got = apply_per_group(rows, ["k"], tally, "k long, total long").collect()
+    totals = dict(map(tuple, got))
+    assert len(got) == len(totals) == 40_002
+    assert totals.pop(-1) == 60_000 and totals.pop(None) == 50_000 and set(totals.values()) == {2}
+
+
+def test_slots_reach_python_in_batches(spark, small, capsys):
+    """One exchange with Python per slot would take minutes for a few hundred thousand slots."""
+    tf.slot_summaries(read_table(spark, small, "taxi_trips")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_slot_summaries_take_a_dataframe_function(spark, small):
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"trips": [int(pdf["trips"].sum())]})
+
+    trips = read_table(spark, small, "taxi_trips")
+    assert tf.slot_summaries(trips, count, "trips long").agg(F.sum("trips")).first()[0] == trips.count()
+
+
 def test_series_and_setup_forms(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 0.0), (None, 1.0)], "a double, b double")
     def twice(s: pd.Series) -> pd.Series:
