@@ -1,6 +1,6 @@
 """Control how a table is laid out in files.
 
-* :func:`write_even_files` - exactly n files of near-equal size (round-robin shuffle)
+* :func:`write_even_files` - exactly n files of near-equal size, dealt out row by row
 * :func:`write_compacted`  - at most n files, merging partitions without a shuffle
 * :func:`write_single_file` - one output file; only the final write is serial
 * :func:`write_record_budget` - files of at most k records and no more files than needed
@@ -13,7 +13,9 @@ they work on any file system Spark can read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import null_safe_fingerprint
 from quarry.sources.files import KEEP_SPACES
 from quarry.operators.aggregates import with_row_index
+from quarry.scratch import fresh_path, remove_fresh
 
 
 def file_row_counts(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None, **options: str) -> DataFrame:
@@ -58,14 +61,49 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"] or 0)
 
 
+@contextmanager
+def _separate_unions(spark: SparkSession) -> Iterator[None]:
+    """Keep the partitions of united frames apart; Spark joins those of single-partition frames into one."""
+    name = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def write_even_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> tuple[int, int]:
     """Rewrite ``df`` as exactly ``files`` files of near-equal row counts, replacing ``path``.
 
+    Every input task first deals its rows out to ``files`` folders of
+    compressed Parquet in the session's shared folder; then one task per file
+    reads its own folder.  That is well under half of what it would read from
+    a shuffle, which moves whole rows instead of encoded columns.
+
     Returns the :func:`fingerprint` of the rows written, gathered by an
-    ``Observation`` during the write itself rather than by another scan.
+    ``Observation`` during the first write rather than by another scan.
     """
+    spark = df.sparkSession
     seen = Observation("written")
-    df.observe(seen, *_fingerprint_columns(df)).repartition(files).write.mode("overwrite").format(fmt).save(path)
+    dealt = fresh_path(spark, "even-parts")
+    file = "_" + max(df.columns, key=len)  # longer than any name in use
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    number = F.pmod(F.spark_partition_id() + place, F.lit(files)).cast("int")
+    try:
+        (
+            df.observe(seen, *_fingerprint_columns(df))
+            .withColumn(file, number)
+            .write.partitionBy(file)
+            .option("compression", "zstd")
+            .parquet(dealt)
+        )
+        rows = spark.read.schema(df.withColumn(file, number).schema).parquet(dealt)
+        parts = [rows.where(F.col(f"`{file}`") == i).select(*[F.col(f"`{c}`") for c in df.columns]).coalesce(1) for i in range(files)]
+        with _separate_unions(spark):
+            reduce(DataFrame.union, parts).write.mode("overwrite").format(fmt).save(path)
+    finally:
+        remove_fresh(spark, dealt)
     metrics = seen.get
     return int(metrics["n"]), int(metrics["h"] or 0)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from functools import reduce
+from glob import glob
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.queries import storage as q
 from quarry.queries import trips as trip_queries
-from quarry.scratch import fresh_name, fresh_path
+from quarry.scratch import fresh_name, fresh_path, shared_folder
 from quarry.sources import files, layout, lines, warehouse
 from quarry.streaming import trips as streams
 from quarry.tables import TAXI_TRIPS_SCHEMA, read_table
@@ -32,6 +35,23 @@ def test_even_files_fingerprint_matches_source(spark, odd):
     assert layout.fingerprint(t.limit(10)) != layout.fingerprint(t.limit(11))
 
 
+def test_even_files_need_no_shuffle(spark):
+    """Rows are dealt out evenly from uneven partitions, without a shuffle of whole rows or leftovers."""
+    sizes = [1, 0, 999, 40, 7]
+    rows = reduce(DataFrame.union, [spark.range(n).select("id", F.lit(None).cast("string").alias("none")).coalesce(1) for n in sizes])
+    before = spark.sparkContext.statusTracker()
+    out = fresh_path(spark, "even-uneven")
+    spark.sparkContext.setJobGroup("even files", "test")
+    written = layout.write_even_files(rows, out, 8)
+    stages = [len(before.getJobInfo(j).stageIds) for j in before.getJobIdsForGroup("even files")]
+    spark.sparkContext.setJobGroup("", "")
+    assert stages and set(stages) == {1}
+    counts = [r.rows for r in layout.file_row_counts(spark, out).collect()]
+    assert len(counts) == 8 and sum(counts) == sum(sizes) and max(counts) - min(counts) <= len(sizes)
+    assert written == layout.fingerprint(rows) == layout.fingerprint(spark.read.parquet(out))
+    assert not glob(f"{shared_folder(spark)}/quarry/even-parts-*".removeprefix("file:"))
+
+
 def test_compact_files(spark, small):
     row = q.trips_compact_files(spark, small).first()
     assert 1 <= row.files <= 2 and row.rows == _count(small, "taxi_trips")
