@@ -1,7 +1,7 @@
 """Control how a table is laid out in files.
 
 * :func:`write_even_files` - exactly n files of near-equal size, dealt out row by row
-* :func:`write_compacted`  - at most n files, merging partitions without a shuffle
+* :func:`write_compacted`  - at most n files, merging whole partitions without a shuffle
 * :func:`write_single_file` - one output file; only the final write is serial
 * :func:`write_record_budget` - files of at most k records and no more files than needed
 * :func:`write_by_key` - one folder per key value, so later reads can skip values
@@ -17,8 +17,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from quarry.functions.columns import null_safe_fingerprint
 from quarry.sources.files import KEEP_SPACES
@@ -108,13 +109,55 @@ def write_even_files(df: DataFrame, path: str, files: int, fmt: str = "parquet")
     return int(metrics["n"]), int(metrics["h"] or 0)
 
 
+def _narrow_times(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``df`` with times that take little space in Parquet, and the columns that restore it exactly.
+
+    Moments are nearly all different, so Parquet stores each in full.  Here the
+    first time column gives a row its day and minute, and every time column
+    keeps only its distance from that minute: numbers with few distinct values.
+    Only times without a zone are changed; with one, such distances are not exact.
+    """
+    times = [f.name for f in df.schema if isinstance(f.dataType, TimestampNTZType)]
+    columns = {c: F.col(f"`{c}`") for c in df.columns}
+    if not times:
+        return df, list(columns.values())
+    longest = max(df.columns, key=len)
+    day, minute = f"{longest}_day", f"{longest}_minute"  # longer than any name in use
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    first = columns[times[0]] - epoch
+    start = F.coalesce(
+        F.expr("INTERVAL '1' DAY") * F.col(f"`{day}`") + F.expr("INTERVAL '1' MINUTE") * F.col(f"`{minute}`"),
+        F.expr("INTERVAL '0' SECOND"),
+    )
+    numbered = df.withColumns({
+        day: F.extract(F.lit("DAY"), first).cast("int"),
+        minute: (F.extract(F.lit("HOUR"), first) * 60 + F.extract(F.lit("MINUTE"), first)).cast("int"),
+    })
+    narrow = numbered.withColumns({t: columns[t] - epoch - start for t in times})
+    return narrow, [(epoch + (start + column)).alias(c) if c in times else column for c, column in columns.items()]
+
+
 def write_compacted(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
-    """Merge ``df`` into at most ``files`` files without a shuffle (``coalesce``).
+    """Merge ``df`` into at most ``files`` files without a shuffle, replacing ``path``.
 
-    Upstream work runs in at most ``files`` tasks too; use
-    :func:`write_even_files` when that work is heavy.
+    A file is written by one task, which has to read all of its rows.  So the
+    input tasks first store their partitions in a form that is small to read
+    (:func:`_narrow_times`) in the session's shared folder, each as one file;
+    then every output file merges its share of them.  Work that ``df`` still
+    has to do runs in all of its tasks.
     """
-    df.coalesce(files).write.mode("overwrite").format(fmt).save(path)
+    spark = df.sparkSession
+    parts = fresh_path(spark, "compact-parts")
+    narrow, restored = _narrow_times(df)
+    try:
+        narrow.write.option("compression", "zstd").parquet(parts)
+        reader = spark.read.schema(narrow.schema)
+        stored = sorted(f"{parts}/{file.rsplit('/', 1)[-1]}" for file in reader.parquet(parts).inputFiles())
+        shares = [reader.parquet(*stored[i::files]).select(*restored).coalesce(1) for i in range(min(files, len(stored)))]
+        with _separate_unions(spark):
+            reduce(DataFrame.union, shares).write.mode("overwrite").format(fmt).save(path)
+    finally:
+        remove_fresh(spark, parts)
 
 
 def write_single_file(df: DataFrame, path: str, fmt: str = "csv", **options: str) -> None:

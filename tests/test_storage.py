@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.queries import storage as q
 from quarry.queries import trips as trip_queries
-from quarry.scratch import fresh_name, fresh_path, shared_folder
+from quarry.scratch import fresh_name, fresh_path, remove_fresh, shared_folder
 from quarry.sources import files, layout, lines, warehouse
 from quarry.streaming import trips as streams
 from quarry.tables import TAXI_TRIPS_SCHEMA, read_table
@@ -57,6 +57,40 @@ def test_compact_files(spark, small):
     assert 1 <= row.files <= 2 and row.rows == _count(small, "taxi_trips")
 
 
+def test_compact_files_read_little(spark, small, monkeypatch):
+    """What the writing tasks read is well under the table's own size, and every row comes back."""
+    trips = read_table(spark, small, "taxi_trips")
+    read = []
+
+    def measured(session, folder):
+        read.append(sum(map(os.path.getsize, glob(f"{folder.removeprefix('file:')}/*.parquet"))))
+        remove_fresh(session, folder)
+
+    monkeypatch.setattr(layout, "remove_fresh", measured)
+    out = fresh_path(spark, "compact-little")
+    layout.write_compacted(trips, out, 2)
+    assert len(read) == 1 and 0 < read[0] < 0.75 * os.path.getsize(f"{small}/taxi_trips.parquet")
+    assert layout.fingerprint(spark.read.parquet(out)) == layout.fingerprint(trips)
+
+
+def test_compact_files_keep_times_and_partitions(spark):
+    """Nulls, microseconds, early dates and hours that a time zone skips survive; partitions stay whole."""
+    moments = ["2017-03-12 02:30:15.000001", None, "0001-01-01 00:00:00", "1969-12-31 23:59:59.999999", "9999-12-31 23:59:59"]
+    rows = [(a, b) for a in moments for b in moments]
+    times = spark.createDataFrame(rows, "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b.c"), F.col("b").alias("text")
+    )
+    out = fresh_path(spark, "compact-times")
+    layout.write_compacted(times, out, 2)
+    stored = spark.read.parquet(out)
+    assert stored.dtypes == times.dtypes
+    assert sorted(map(str, stored.collect())) == sorted(map(str, times.collect()))
+    layout.write_compacted(spark.range(0, 100, numPartitions=5).withColumn("task", F.spark_partition_id()), out, 2)
+    tasks = spark.read.parquet(out).groupBy("task").agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"))
+    assert sorted(tuple(r) for r in tasks.collect()) == [(i, 1) for i in range(5)]
+    assert layout.file_summary(spark, out).first().files == 2
+
+
 def test_single_file_export(spark, odd):
     df = q.trips_single_file_export(spark, odd)
     assert df.schema == read_table(spark, odd, "taxi_trips").schema
